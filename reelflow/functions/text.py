@@ -13,6 +13,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Ship this module's functions to Python workers by value, so executors need no copy
 # of the package on their path.
@@ -26,7 +27,7 @@ def normalize_name(text: str | None) -> str | None:
     return " ".join(unicodedata.normalize("NFC", text).split()).casefold()
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _name_key(names: pd.Series) -> pd.Series:
     return names.map(normalize_name, na_action="ignore")
 
