@@ -136,9 +136,11 @@ def land_csv_files(spark: SparkSession, files: DataFrame, columns: Sequence[str]
             .parquet(path)
         )
     names = files.select(F.col("file_name").alias("source_file"))
+    landed_back = read_landed(spark, bronze_path, columns)
+    quarantine_back = read_quarantine(spark, quarantine_path)
     return (
-        read_landed(spark, bronze_path, columns).join(names, "source_file", "left_semi"),
-        read_quarantine(spark, quarantine_path).join(names, "source_file", "left_semi"),
+        landed_back.join(names, "source_file", "left_semi").select(*landed_back.columns),
+        quarantine_back.join(names, "source_file", "left_semi").select(*quarantine_back.columns),
     )
 
 
