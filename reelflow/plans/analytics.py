@@ -187,9 +187,8 @@ def weighted_rating_top_movies_of(movies, k: int = 20, q: float = 0.9):
     rated = movies.where(F.col("vote_average").isNotNull() & F.col("vote_count").isNotNull())
     stats = rated.agg(
         F.avg("vote_average").alias("C"),
-        F.percentile_disc(F.lit(q), F.col("vote_count")) if hasattr(F, "percentile_disc") else
-        F.expr(f"percentile_disc({q}) WITHIN GROUP (ORDER BY vote_count)").alias("m"),
-    ).toDF("C", "m")
+        F.expr(f"percentile_disc({float(q)}) WITHIN GROUP (ORDER BY vote_count)").alias("m"),
+    )
     v, r = F.col("vote_count").cast("double"), F.col("vote_average").cast("double")
     m, c = F.col("m").cast("double"), F.col("C")
     score = F.when(v + m == 0, c).otherwise(v / (v + m) * r + m / (v + m) * c)
