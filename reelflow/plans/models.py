@@ -20,7 +20,7 @@ from pyspark.ml.feature import (
     VectorAssembler,
 )
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -59,7 +59,10 @@ def movie_features(movies: DataFrame, genres: DataFrame) -> tuple[DataFrame, lis
 
 
 def predict_revenue_of(movies: DataFrame, genres: DataFrame) -> DataFrame:
-    """Gradient-boosted trees on ln(1 + revenue); held-out movies have ids divisible by 5.
+    """A random forest on ln(1 + revenue); held-out movies have ids divisible by 5.
+
+    A forest of shallow-ish trees averages out the noise of small training sets better
+    than boosting, which overfit them in our trials.
 
     Labelled movies have revenue > 0.  The model never sees held-out labels.  Returns
     ``(movie_id, predicted_revenue)`` for the held-out labelled movies.
@@ -71,7 +74,7 @@ def predict_revenue_of(movies: DataFrame, genres: DataFrame) -> DataFrame:
     test = labelled.where(F.coalesce(held_out, F.lit(False)))
     model = Pipeline(stages=[
         VectorAssembler(inputCols=cols, outputCol="features"),
-        GBTRegressor(featuresCol="features", labelCol="label", maxIter=60, maxDepth=4, stepSize=0.1, seed=7),
+        RandomForestRegressor(featuresCol="features", labelCol="label", numTrees=100, maxDepth=6, seed=7),
     ]).fit(train)
     pred = model.transform(test)
     return pred.select("movie_id", F.greatest(F.expm1("prediction"), F.lit(0.0)).alias("predicted_revenue"))
