@@ -65,7 +65,7 @@ def prepared_warehouse(spark: SparkSession, movie_rows: DataFrame | None, credit
     wh = Warehouse(spark, fresh_folder(spark, label))
     first = min(_first_batch(df) for df in (movie_rows, credit_rows) if df is not None)
     if through_batch >= first:
-        backfill(spark, wh, movie_rows, credit_rows, first, through_batch).collect()
+        backfill(spark, wh, movie_rows, credit_rows, first, through_batch, report=False)
     return wh
 
 
@@ -100,7 +100,7 @@ def backfill_batches(spark, folder, first_batch: int | None = None, last_batch:
     wh = Warehouse(spark, fresh_folder(spark, "backfill"))
     if b1 > min(_first_batch(mf), _first_batch(cf)):
         backfill(spark, wh, mf.where(F.col("batch_id") < b1), cf.where(F.col("batch_id") < b1),
-                 min(_first_batch(mf), _first_batch(cf)), b1 - 1).collect()
+                 min(_first_batch(mf), _first_batch(cf)), b1 - 1, report=False)
     return backfill(spark, wh, mf, cf, b1, b2)
 
 

@@ -96,7 +96,8 @@ def resume_load(spark: SparkSession, warehouse: Warehouse, batch_rows_movies: Da
 
 
 def backfill(spark: SparkSession, warehouse: Warehouse, movie_feed: DataFrame | None,
-             credit_feed: DataFrame | None, first_batch: int, last_batch: int) -> DataFrame:
+             credit_feed: DataFrame | None, first_batch: int, last_batch: int,
+             report: bool = True) -> DataFrame | None:
     """Load batches ``first_batch..last_batch`` in ascending order, in one pass per table.
 
     The result equals loading each batch that has rows one at a time with
@@ -105,7 +106,9 @@ def backfill(spark: SparkSession, warehouse: Warehouse, movie_feed: DataFrame |
     even when its file landed first.  Instead of one table rewrite per batch, the
     per-batch tables of the whole range are built together (latest record per movie and
     batch), each table is written once, and the row count after every batch is derived
-    from a running sum of per-key changes.  Returns ``(table_name, batch_id, rows)``.
+    from a running sum of per-key changes.  Returns ``(table_name, batch_id, rows)``, or
+    None with ``report=False``, which skips the counts and writes each table straight from
+    the feed.
     """
     out: list[DataFrame] = []
     for t in tables_of(movie_feed, credit_feed):
@@ -118,6 +121,9 @@ def backfill(spark: SparkSession, warehouse: Warehouse, movie_feed: DataFrame |
         keys = list(MERGE_KEYS[t])
         per_batch = build_table(t, feed, feed, per_batch=True)
         current = warehouse.read(t).withColumn("batch_id", F.lit(first_batch - 1).cast("bigint"))
+        if not report:
+            warehouse.write(t, state_after_batches(current.unionByName(per_batch), t), batch=last_batch)
+            continue
         combined = warehouse.stage(f"{t}-b{first_batch}-{last_batch}", current.unionByName(per_batch))
         warehouse.write(t, state_after_batches(combined, t), batch=last_batch)
 
@@ -142,6 +148,8 @@ def backfill(spark: SparkSession, warehouse: Warehouse, movie_feed: DataFrame |
             .select(F.lit(t).alias("table_name"), "batch_id", "rows")
         )
         out.append(counts)
+    if not report:
+        return None
     result = out[0]
     for df in out[1:]:
         result = result.unionByName(df)
