@@ -45,6 +45,15 @@ def _revenue_figures():
     ]
 
 
+def top_k(df: DataFrame, k: int, *order) -> DataFrame:
+    """The first ``k`` rows in ``order``, numbered 1..k in column ``rank``.
+
+    ``orderBy().limit()`` is planned as a per-partition top-k merged at the end, so only
+    ``k`` rows per partition ever leave their task; the numbering then runs over k rows.
+    """
+    return df.orderBy(*order).limit(k).withColumn("rank", F.row_number().over(Window.orderBy(*order)))
+
+
 def _tables(spark: SparkSession, folder: str, *names: str):
     t = built_tables(spark, folder, names)
     return [t[n] for n in names]
@@ -170,8 +179,7 @@ def top_companies_by_revenue_of(movies, production_companies, k: int = 10):
         .groupBy("company_id")
         .agg(F.count(F.lit(1)).alias("n_movies"), F.sum("revenue").alias("total_revenue"))
     )
-    w = Window.orderBy(F.col("total_revenue").desc_nulls_last(), F.col("company_id"))
-    top = per.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    top = top_k(per, k, F.col("total_revenue").desc_nulls_last(), F.col("company_id"))
     return top.join(names, "company_id", "left").select(
         F.col("rank").cast("int"), "company_id", "name", "n_movies", "total_revenue"
     )
@@ -185,16 +193,21 @@ def top_companies_by_revenue(spark, folder, k: int = 10):
 # -- ratings and ranks ---------------------------------------------------------------
 def weighted_rating_top_movies_of(movies, k: int = 20, q: float = 0.9):
     rated = movies.where(F.col("vote_average").isNotNull() & F.col("vote_count").isNotNull())
+    # Two scalars over all rated movies: the mean rating and the vote-count quantile.
     stats = rated.agg(
         F.avg("vote_average").alias("C"),
         F.expr(f"percentile_disc({float(q)}) WITHIN GROUP (ORDER BY vote_count)").alias("m"),
-    )
+    ).first()
+    if stats["m"] is None:
+        return rated.select(
+            F.lit(None).cast("int").alias("rank"), "movie_id", "title", "vote_count", "vote_average",
+            F.lit(None).cast("double").alias("score"),
+        ).where(F.lit(False))
     v, r = F.col("vote_count").cast("double"), F.col("vote_average").cast("double")
-    m, c = F.col("m").cast("double"), F.col("C")
+    m, c = F.lit(float(stats["m"])), F.lit(float(stats["C"]))
     score = F.when(v + m == 0, c).otherwise(v / (v + m) * r + m / (v + m) * c)
-    scored = rated.crossJoin(F.broadcast(stats)).where(F.col("vote_count") >= F.col("m")).withColumn("score", score)
-    w = Window.orderBy(F.col("score").desc(), F.col("movie_id"))
-    return scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k).select(
+    scored = rated.where(F.col("vote_count") >= F.lit(int(stats["m"]))).withColumn("score", score)
+    return top_k(scored, k, F.col("score").desc(), F.col("movie_id")).select(
         F.col("rank").cast("int"), "movie_id", "title", "vote_count", "vote_average", "score"
     )
 
@@ -235,7 +248,7 @@ def runtime_histogram(spark, folder, width: int = 10):
 # -- genres and keywords ---------------------------------------------------------------
 def genre_pair_cooccurrence_of(genres):
     g = real_genres(genres)
-    n_total = g.agg(F.countDistinct("movie_id").alias("N"))
+    n_total = g.select("movie_id").distinct().count()
     per_genre = g.groupBy("genre").agg(F.count(F.lit(1)).alias("n"))
     a, b = g.alias("a"), g.alias("b")
     pairs = (
@@ -245,10 +258,9 @@ def genre_pair_cooccurrence_of(genres):
     )
     na = per_genre.select(F.col("genre").alias("genre_a"), F.col("n").alias("na"))
     nb = per_genre.select(F.col("genre").alias("genre_b"), F.col("n").alias("nb"))
-    lift = F.col("n_movies") * F.col("N") / (F.col("na") * F.col("nb"))
-    return (
-        pairs.join(na, "genre_a").join(nb, "genre_b").crossJoin(F.broadcast(n_total))
-        .select("genre_a", "genre_b", "n_movies", lift.cast("double").alias("lift"))
+    lift = F.col("n_movies") * F.lit(float(n_total)) / (F.col("na") * F.col("nb"))
+    return pairs.join(na, "genre_a").join(nb, "genre_b").select(
+        "genre_a", "genre_b", "n_movies", lift.cast("double").alias("lift")
     )
 
 
@@ -373,10 +385,7 @@ def director_average_rating(spark, folder, min_movies: int = 3):
 def top_grossing_by_actor_of(movies, cast, name: str = DEFAULT_ACTOR, k: int = 1):
     acted = cast.where(name_matches("name", name)).select("movie_id").distinct()
     cands = movies.where(F.col("revenue").isNotNull()).join(acted, "movie_id", "left_semi")
-    w = Window.orderBy(F.col("revenue").desc(), F.col("movie_id"))
-    return cands.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k).select(
-        "movie_id", "title", "revenue"
-    )
+    return top_k(cands, k, F.col("revenue").desc(), F.col("movie_id")).select("movie_id", "title", "revenue")
 
 
 def top_grossing_by_actor(spark, folder, name: str = DEFAULT_ACTOR, k: int = 1):
