@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import random
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelflow.llm.groups import staged
+from reelflow.llm.slices import once
 
 #: Short notices by which works name their license, and the license's SPDX identifier.
 NOTICES = (
@@ -37,13 +40,9 @@ _RANDOM = random.Random(3)
 SEEDS = [((band << 59 | _RANDOM.getrandbits(59)) + 2**63) % 2**64 - 2**63 for band in range(BANDS)]
 
 
-def once(value: Column) -> Column:
-    """The value itself, which the optimizer then computes in one place.
-
-    Otherwise a filter on what follows from it repeats its expression, even for every
-    element of an array.
-    """
-    return F.when(F.monotonically_increasing_id() >= 0, value)
+def words(text: Column) -> Column:
+    """Runs of letters and digits in lower case."""
+    return F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), lambda w: w != "")
 
 
 def with_shingles(df: DataFrame, text: str) -> DataFrame:
@@ -52,14 +51,24 @@ def with_shingles(df: DataFrame, text: str) -> DataFrame:
     Shorter texts have one of all their words, texts without words none.  Words are runs
     of letters and digits in lower case.
     """
-    words = F.filter(F.split(F.lower(F.coalesce(F.col(text), F.lit(""))), r"[^\p{L}\p{N}]+"), lambda w: w != "")
-    split = df.withColumn("_words", once(words))
+    split = df.withColumn("_words", once(words(F.col(text))))
     last = F.greatest(F.size("_words") - NGRAM, F.lit(0))
     runs = F.transform(F.sequence(F.lit(0), last), lambda i: F.xxhash64(*[F.get("_words", i + k) for k in range(NGRAM)]))
     shingles = F.when(F.size("_words") > 0, runs).otherwise(F.array().cast("array<bigint>"))
     return split.withColumn("_shingles", once(shingles)).drop("_words")
 
 
+def telling_words(words: list[str]) -> set[str]:
+    """Words of which a text must hold one to contain a template: without them too few shingles are left."""
+    shingles = {tuple(words[i : i + NGRAM]) for i in range(max(len(words) - NGRAM, 0) + 1)}
+    told: set[str] = set()
+    for word in sorted(set(words), key=lambda w: (-len(w), w)):
+        told.add(word)
+        if sum(told.isdisjoint(shingle) for shingle in shingles) < CONTAINMENT * len(shingles):
+            break
+    return told
+
+
 def band_values(step: int) -> Column:
     """MinHash values of windows that begin at every ``step``-th shingle, one per band and window.
 
@@ -85,8 +94,8 @@ def license_matches(docs: DataFrame, templates: DataFrame, key: str = "doc_id",
 
     A template is found where at least 0.8 of its five-word shingles occur in the
     document (``containment``).  Only templates that share a MinHash value of a window
-    with the document are compared.  Whole texts are read, in built-in expressions and
-    without a shuffle.
+    with the document are compared.  Whole texts are read, in built-in expressions.  Texts
+    without any of the words that a match cannot lack are not cut into windows.
 
     ``templates`` has ``template_id, license, text``.  It is a curated list; its MinHash
     values, 32 for each of its words at most, become a part of the plan.  Templates
@@ -98,7 +107,10 @@ def license_matches(docs: DataFrame, templates: DataFrame, key: str = "doc_id",
     known = staged(known.select("template_id", "license", F.array_distinct("_shingles").alias("_wanted")), "licenses")
     values = [row["_band"] for row in bands.select("_band").distinct().collect()]
 
-    texts = docs.select(F.col(key).alias("_key"), F.col(text).alias("_text"), F.xxhash64(text).alias("_hash"))
+    told = set().union(*(telling_words(row[0]) for row in templates.select(words(F.col("text"))).collect() if row[0]))
+    may_hold = reduce(or_, [F.contains("_lower", F.lit(word)) for word in sorted(told)], F.lit(False))
+    lower = docs.select(F.col(key).alias("_key"), F.col(text).alias("_text"), once(F.lower(text)).alias("_lower"))
+    texts = lower.where(may_hold).select("_key", "_text", F.xxhash64("_text").alias("_hash"))
     hit = F.filter(band_values(WINDOW), lambda value: value.isin(values))
     hits = with_shingles(texts, "_text").select("_key", "_hash", "_shingles", once(F.array_distinct(hit)).alias("_hits"))
     near = hits.select("_key", "_hash", "_shingles", F.explode("_hits").alias("_band")).join(F.broadcast(bands), "_band").join(F.broadcast(known), "template_id")
