@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelflow.llm.groups import staged
+from reelflow.llm.slices import once
 from reelflow.session import checkpoint_root
 
-#: Words that tell a topic; a document belongs to the first topic it has a word of.
+#: Beginnings of words that tell a topic; a document belongs to the first topic it has one of.
 TOPICS = {
     "legal": ("license", "licensed", "copyright", "warranty", "court", "agreement"),
     "software": ("token", "password", "api", "http", "https", "function", "server", "config"),
@@ -25,21 +29,18 @@ GAP = 1e-6
 OTHER = "(other)"
 
 
-def words(text: Column) -> Column:
-    return F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), lambda w: w != "")
-
-
-def topic_of(text_words: Column, topics: dict[str, tuple[str, ...]] = TOPICS) -> Column:
-    """The first topic that a text has a word of, or ``general``."""
-    told = [F.when(F.arrays_overlap(text_words, F.array(*map(F.lit, seeds))), F.lit(name)) for name, seeds in topics.items()]
+def topic_of(text: Column, topics: dict[str, tuple[str, ...]] = TOPICS) -> Column:
+    """The first topic with a word that a text has after a space, or ``general``."""
+    told = [F.when(reduce(or_, [F.contains(text, F.lit(f" {seed}")) for seed in seeds]), F.lit(name)) for name, seeds in topics.items()]
     return F.coalesce(*told, F.lit("general"))
 
 
 def _with_cells(docs: DataFrame, text: str, dimensions: tuple[str, ...]) -> DataFrame:
-    """Add each document's tokens (words) and its value of every dimension; null is a value of its own."""
-    split = docs.withColumn("_words", words(F.col(text)))
+    """Add each document's tokens (its words) and its value of every dimension; null is a value of its own."""
+    lower = docs.withColumn("_lower", once(F.lower(F.trim(F.coalesce(F.col(text), F.lit(""))))))
+    tokens = F.when(F.col("_lower") == "", 0).otherwise(F.size(F.split("_lower", " "))).cast("double")
     values = {d: F.coalesce(F.col(d).cast("string"), F.lit("(none)")) for d in dimensions if d != "topic"}
-    return split.withColumns({"_tokens": F.size("_words").cast("double"), "_topic": topic_of(F.col("_words"))} | {f"_{d}": v for d, v in values.items()}).drop("_words")
+    return lower.withColumns({"_tokens": tokens, "_topic": topic_of(F.col("_lower"))} | {f"_{d}": v for d, v in values.items()}).drop("_lower")
 
 
 def _pooled(column: str, named: list[str]) -> Column:
