@@ -62,18 +62,21 @@ def json_array(c, element: T.StructType) -> Column:
     Single-quoted JSON reads the same.  Fields are matched by name, others are ignored;
     a field whose JSON value does not fit its type (an id quoted as text, a fraction, an
     integer beyond 32 bits) is null while the rest of the element is kept.  Cut-off or
-    otherwise malformed cells, and bare objects, give null.
+    otherwise malformed cells, arrays with a null among the objects, text after the array,
+    and bare objects give null.
     """
-    parsed = F.from_json(_col(c), T.ArrayType(element), {"allowSingleQuotes": "true"})
-    return F.when(trimmed(c).startswith("["), parsed)
+    # As a field's value the array must be all of the cell; alone, text after it is ignored.
+    field = T.StructType([T.StructField("elements", T.ArrayType(element))])
+    parsed = F.from_json(F.concat(F.lit('{"elements":'), _col(c), F.lit("}")), field, {"allowSingleQuotes": "true"})
+    elements = parsed["elements"]
+    return F.when(trimmed(c).startswith("[") & ~F.exists(elements, lambda x: x.isNull()), elements)
 
 
 def json_elements(c, element: T.StructType) -> Column:
-    """The non-null elements of a JSON array cell; null when the cell is unreadable."""
-    return F.filter(json_array(c, element), lambda x: x.isNotNull())
+    """The elements of a JSON array cell; null when the cell is unreadable."""
+    return json_array(c, element)
 
 
 def json_readable(c, element: T.StructType) -> Column:
     """True when a non-null cell is a JSON array of objects ([] included)."""
-    parsed = json_array(c, element)
-    return parsed.isNotNull() & ~F.exists(parsed, lambda x: x.isNull())
+    return json_array(c, element).isNotNull()

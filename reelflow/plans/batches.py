@@ -25,8 +25,9 @@ def _last_batch(df: DataFrame) -> int:
     return int(df.agg(F.max("batch_id")).first()[0])
 
 
-def _first_batch(df: DataFrame) -> int:
-    return int(df.agg(F.min("batch_id")).first()[0])
+def _first_batch(df: DataFrame) -> int | None:
+    """The lowest batch id, or None where there are no rows."""
+    return df.agg(F.min("batch_id")).first()[0]
 
 
 # -- bronze ----------------------------------------------------------------------------
@@ -36,9 +37,7 @@ def scan_bronze_batches(spark, folder, batch_ids: Iterable[int] | None = None):
     By default, every batch present in the feed is chosen.
     """
     mf = feeds.movie_feed(spark, folder)
-    if batch_ids is None:
-        batch_ids = [r[0] for r in mf.select("batch_id").distinct().collect()]
-    return feeds.batches(mf, batch_ids)
+    return mf if batch_ids is None else feeds.batches(mf, batch_ids)
 
 
 def _land(spark, files: DataFrame, columns, label: str):
@@ -63,8 +62,9 @@ def prepared_warehouse(spark: SparkSession, movie_rows: DataFrame | None, credit
                        through_batch: int, label: str) -> Warehouse:
     """A new warehouse holding the tables after loading every batch up to ``through_batch``."""
     wh = Warehouse(spark, fresh_folder(spark, label))
-    first = min(_first_batch(df) for df in (movie_rows, credit_rows) if df is not None)
-    if through_batch >= first:
+    firsts = [_first_batch(df) for df in (movie_rows, credit_rows) if df is not None]
+    first = min((b for b in firsts if b is not None), default=None)
+    if first is not None and through_batch >= first:
         backfill(spark, wh, movie_rows, credit_rows, first, through_batch, report=False)
     return wh
 

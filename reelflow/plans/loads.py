@@ -40,13 +40,18 @@ def refresh(spark: SparkSession, warehouse: Warehouse, movie_feed: DataFrame | N
             credit_feed: DataFrame | None = None, tables: Iterable[str] | None = None) -> DataFrame:
     """Rebuild tables from all landed rows, replacing their contents atomically.
 
+    The tables then hold the feed's highest batch, so older ones can no longer be loaded.
     Returns ``(table_name, rows)`` with each table's row count after the run.  A rerun
     writes a new version with the same rows.
     """
     out = []
+    newest: dict[int, int | None] = {}
     for t in tables or tables_of(movie_feed, credit_feed):
         df = build_table(t, movie_feed, credit_feed)
-        v = warehouse.write(t, df)
+        feed = _feed_for(t, movie_feed, credit_feed)
+        if id(feed) not in newest:
+            newest[id(feed)] = feed.agg(F.max("batch_id")).first()[0]
+        v = warehouse.write(t, df, batch=newest[id(feed)])
         out.append((t, spark.read.parquet(v.path).count()))
     return spark.createDataFrame(out, "table_name string, rows bigint")
 
@@ -116,6 +121,8 @@ def backfill(spark: SparkSession, warehouse: Warehouse, movie_feed: DataFrame |
             F.col("batch_id").between(first_batch, last_batch)
         )
         loaded = warehouse.loaded_batch(t)
+        if loaded == last_batch:  # finished by a run that stopped before the other tables
+            continue
         if loaded is not None and loaded >= first_batch:
             raise ValueError(f"{t} already holds batch {loaded}; backfill must start after it")
         keys = list(MERGE_KEYS[t])
@@ -150,6 +157,8 @@ def backfill(spark: SparkSession, warehouse: Warehouse, movie_feed: DataFrame |
         out.append(counts)
     if not report:
         return None
+    if not out:
+        return spark.createDataFrame([], "table_name string, batch_id bigint, rows bigint")
     result = out[0]
     for df in out[1:]:
         result = result.unionByName(df)

@@ -28,10 +28,10 @@ from reelflow.plans.analytics import _tables, real_genres
 from reelflow.specs import ID_SENTINEL
 
 
-def genre_indicators(genres: DataFrame, top: int = 20) -> tuple[DataFrame, list[str]]:
-    """One 0/1 column per frequent genre (at most ``top``), keyed by movie_id."""
+def genre_indicators(genres: DataFrame) -> tuple[DataFrame, list[str]]:
+    """One 0/1 column per genre, keyed by movie_id; the catalogue's genres are a fixed list."""
     g = real_genres(genres)
-    names = [r[0] for r in g.groupBy("genre").count().orderBy(F.desc("count"), "genre").limit(top).collect()]
+    names = [r[0] for r in g.groupBy("genre").count().orderBy(F.desc("count"), "genre").collect()]
     cols = [f"g_{i}" for i in range(len(names))]
     wide = g.groupBy("movie_id").agg(
         *[F.max(F.when(F.col("genre") == n, 1.0).otherwise(0.0)).alias(c) for n, c in zip(names, cols)]
@@ -113,26 +113,26 @@ def movie_kmeans_clusters(spark, folder, k: int = 8):
     return movie_kmeans_clusters_of(*_tables(spark, folder, "movies", "genres"), k=k)
 
 
-def classify_genres_of(movies: DataFrame, genres: DataFrame, top: int = 10, threshold: float = 0.35) -> DataFrame:
+def classify_genres_of(movies: DataFrame, genres: DataFrame, threshold: float = 0.35) -> DataFrame:
     """One-vs-rest logistic regressions from overview and tagline TF-IDF to genres.
 
     Movies whose id is divisible by 5 are held out: they are not trained on and get
     predictions, alongside their true genres, for evaluation.  Returns ``(movie_id,
-    genre, probability, predicted, actual)`` for every held-out movie and frequent genre.
+    genre, probability, predicted, actual)`` for every held-out movie and genre.
     """
     g = real_genres(genres)
-    names = [r[0] for r in g.groupBy("genre").count().orderBy(F.desc("count"), "genre").limit(top).collect()]
+    names = [r[0] for r in g.groupBy("genre").count().orderBy(F.desc("count"), "genre").collect()]
     text = F.concat_ws(" ", F.coalesce("overview", F.lit("")), F.coalesce("tagline", F.lit("")))
     docs = movies.select("movie_id", text.alias("text"))
     featurize = Pipeline(stages=[
         RegexTokenizer(inputCol="text", outputCol="tokens", pattern=r"[^\p{L}\p{N}]+", toLowercase=True),
         StopWordsRemover(inputCol="tokens", outputCol="words"),
         HashingTF(inputCol="words", outputCol="tf", numFeatures=1 << 16),
-        IDF(inputCol="tf", outputCol="features", minDocFreq=2),
+        IDF(inputCol="tf", outputCol="features"),
     ])
     held_out = F.coalesce(F.col("movie_id").try_cast("long") % 5 == 0, F.lit(False))
     fmodel = featurize.fit(docs.where(~held_out))
-    feats = fmodel.transform(docs).select("movie_id", "features", held_out.alias("held_out"))
+    feats = fmodel.transform(docs).select("movie_id", "features", held_out.alias("held_out")).checkpoint()  # every genre reads it
     labels = g.where(F.col("genre").isin(names)).select("movie_id", "genre", F.lit(1.0).alias("y"))
     results = []
     for name in names:
@@ -164,8 +164,9 @@ def keyword_topics_of(keywords: DataFrame, k: int = 8, seed: int = 7) -> DataFra
     """
     kw = keywords.where((F.col("id") != ID_SENTINEL) & F.col("name").isNotNull())
     docs = kw.groupBy("movie_id").agg(F.collect_list(F.col("id").cast("string")).alias("terms"))
+    n_keywords = kw.select("id").distinct().count()
     model = Pipeline(stages=[
-        CountVectorizer(inputCol="terms", outputCol="features", minDF=2.0),
+        CountVectorizer(inputCol="terms", outputCol="features", vocabSize=max(n_keywords, 1)),
         LDA(k=k, maxIter=30, seed=seed, featuresCol="features", topicDistributionCol="mixture"),
     ]).fit(docs)
     mix = model.transform(docs).select("movie_id", F.posexplode(vector_to_array("mixture")).alias("topic", "weight"))

@@ -17,18 +17,19 @@ landing a file again replaces exactly that file's earlier rows.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# A quoted cell: quotes around any text in which quotes come in pairs.  Written as an
-# unrolled loop (no per-character alternation) so long cells cannot overflow the stack.
-_QUOTED = r'"[^"]*(?:""[^"]*)*"'
+# A quoted cell: quotes around any text in which quotes come in pairs.  Repeats are
+# possessive: a plain repeat of a group takes stack space for every doubled quote.
+_QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
 _PLAIN = r'[^,"\r\n]*'
 _CELL = f"(?:{_QUOTED}|{_PLAIN})"
-RECORD_PATTERN = f"{_CELL}(?:,{_CELL})*(?:\\r\\n|\\n|\\r|$)"
+RECORD_PATTERN = f"{_CELL}(?:,{_CELL})*+(?:\\r\\n|\\n|\\r|$)"
 # Cells are matched with their leading comma (records get one prepended), so no cell
 # match is empty: Java's find() skips a character after an empty match.
 CELL_PATTERN = f",({_QUOTED}|{_PLAIN})"
@@ -39,6 +40,7 @@ LANDING_SCHEMA_TAIL = [
     T.StructField("line_no", T.LongType()),
     T.StructField("landed_at", T.TimestampNTZType()),
 ]
+LANDINGS_SCHEMA = "source_file string, number bigint, landing string"
 QUARANTINE_SCHEMA = T.StructType([
     T.StructField("batch_id", T.LongType()),
     T.StructField("source_file", T.StringType()),
@@ -118,24 +120,27 @@ def landed_schema(columns: Sequence[str]) -> T.StructType:
 
 
 def land_csv_files(spark: SparkSession, files: DataFrame, columns: Sequence[str], bronze_path: str,
-                   quarantine_path: str) -> tuple[DataFrame, DataFrame]:
+                   quarantine_path: str, rows_per_file: int = 1_000_000) -> tuple[DataFrame, DataFrame]:
     """Parse ``files`` and write landed rows and quarantined records.
 
-    Both outputs are partitioned by ``batch_id`` and ``source_file`` and written with
-    dynamic partition overwrite: only the partitions of the files being landed are
-    replaced.  Returns the landed rows and the quarantine as read back from storage,
-    restricted to the files just landed.
+    Both outputs are partitioned by ``batch_id`` and only ever added to.  Each landing has
+    a number, and a list of landings, written last, names the files it brought.  Readers
+    take every file's rows from its newest landing, so landing a file again replaces all
+    it held before, even if it now has no complete or no short record, and a landing that
+    stopped part-way is not seen.  ``rows_per_file`` bounds the size of written files.
+    Returns the landed rows and the quarantine as read back from storage, restricted to
+    the files just landed.
     """
+    names = files.select(F.col("file_name").alias("source_file"))
     landed, quarantined = parse_csv_files(files, columns)
     for df, path in ((landed, bronze_path), (quarantined, quarantine_path)):
-        (
-            df.repartition("batch_id", "source_file")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id", "source_file")
-            .parquet(path)
-        )
-    names = files.select(F.col("file_name").alias("source_file"))
+        number = (_landings(spark, path).agg(F.max("number")).first()[0] or 0) + 1
+        # A landing that stopped before may have left rows of the same number, not of this id.
+        landing = uuid.uuid4().hex
+        writer = df.withColumn("landing", F.lit(landing)).write.mode("append").option("maxRecordsPerFile", rows_per_file)
+        writer.partitionBy("batch_id").parquet(f"{path}/records")
+        brought = names.distinct().select("source_file", F.lit(number).cast("bigint").alias("number"), F.lit(landing).alias("landing"))
+        brought.write.mode("append").parquet(f"{path}/landings")
     landed_back = read_landed(spark, bronze_path, columns)
     quarantine_back = read_quarantine(spark, quarantine_path)
     return (
@@ -144,12 +149,25 @@ def land_csv_files(spark: SparkSession, files: DataFrame, columns: Sequence[str]
     )
 
 
+def _landings(spark: SparkSession, path: str) -> DataFrame:
+    """The files that each landing brought; empty where nothing has landed."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/landings")
+    if folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder):
+        return spark.read.schema(LANDINGS_SCHEMA).parquet(folder.toString())
+    return spark.createDataFrame([], LANDINGS_SCHEMA)
+
+
+def _newest(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Every file's records from its newest landing."""
+    records = spark.read.schema(T.StructType([*schema, T.StructField("landing", T.StringType())])).parquet(f"{path}/records")
+    newest = _landings(spark, path).groupBy("source_file").agg(F.max_by("landing", "number").alias("landing"))
+    return records.join(newest, ["source_file", "landing"], "left_semi").select(*schema.fieldNames())
+
+
 def read_landed(spark: SparkSession, bronze_path: str, columns: Sequence[str]) -> DataFrame:
     """All landed rows under a bronze folder, with the landing schema."""
-    schema = landed_schema(columns)
-    df = spark.read.schema(schema).option("recursiveFileLookup", "false").parquet(bronze_path)
-    return df.select(*schema.fieldNames())
+    return _newest(spark, bronze_path, landed_schema(columns))
 
 
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(QUARANTINE_SCHEMA).parquet(path).select(*QUARANTINE_SCHEMA.fieldNames())
+    return _newest(spark, path, QUARANTINE_SCHEMA)

@@ -1,12 +1,13 @@
 """Keep tables current from a stream of landed feed files.
 
-The stream's state is a table of each movie's latest raw record, kept with its delivery
-order (batch, landing time, file, line).  Each micro-batch is reduced to its own latest
+The stream's state is a table of each movie's latest delivery (batch, landing time, file,
+line).  Each micro-batch is reduced to its own latest
 record per movie, and a record replaces the stored one only when it is later in
 delivery order, so a late file of an older batch never overwrites a newer record and a
 replayed file changes nothing.  Derived tables are then replaced only for the movies
 whose record changed, and each table version is tagged with the micro-batch id: after
-a restart, a micro-batch that was already applied to a table is skipped for it.
+a restart, a micro-batch that was already applied to a table is skipped for it.  The state
+is written last, so a restarted micro-batch finds the same records for tables it missed.
 
 Structured Streaming's checkpoint records the files read; ``foreachBatch`` applies each
 micro-batch exactly once per table given the version tags.
@@ -34,10 +35,10 @@ def _order(prefix: str = ""):
     return F.struct(*[F.col(f"{prefix}{c}") for c in DELIVERY_ORDER])
 
 
-def apply_latest(warehouse: Warehouse, batch: DataFrame, key: str, epoch: int) -> DataFrame | None:
-    """Merge a micro-batch into the latest-record state; return the records that won.
+def newer_records(warehouse: Warehouse, batch: DataFrame, key: str, epoch: int) -> DataFrame | None:
+    """The micro-batch's records that are later than their movies' latest deliveries.
 
-    Returns None when the state already holds this micro-batch (a replay after restart).
+    Returns None when the state already holds this micro-batch, and so do all tables.
     """
     loaded = warehouse.loaded_batch(LATEST)
     if loaded is not None and loaded >= epoch:
@@ -50,9 +51,17 @@ def apply_latest(warehouse: Warehouse, batch: DataFrame, key: str, epoch: int) -
         .where(F.col("_cur").isNull() | (_order() > F.col("_cur")))
         .select(*incoming.columns)
     )
-    winners = warehouse.stage(f"winners-{epoch}", winners)
-    warehouse.write(LATEST, upsert(current, winners, [key]), batch=epoch)
-    return winners
+    return warehouse.stage(f"winners-{epoch}", winners)
+
+
+def remember(warehouse: Warehouse, winners: DataFrame, key: str, epoch: int) -> None:
+    """Record the deliveries that a micro-batch brought, once every table has them."""
+    current = warehouse.read(LATEST)
+    warehouse.write(LATEST, upsert(current, winners.select(*current.columns), [key]), batch=epoch)
+
+
+def _state_schema(stream: DataFrame, key: str) -> T.StructType:
+    return T.StructType([stream.schema[name] for name in (key, *DELIVERY_ORDER)])
 
 
 def _replace_movies(warehouse: Warehouse, table: str, rows: DataFrame, changed_ids: DataFrame, epoch: int) -> None:
@@ -77,29 +86,31 @@ def _run(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int],
 
 def stream_movies(stream: DataFrame, warehouse: Warehouse, checkpoint: str) -> None:
     """Keep ``movies`` current from a stream of movie_feed rows."""
-    warehouse.schemas[LATEST] = stream.schema
+    warehouse.schemas[LATEST] = _state_schema(stream, "id")
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        winners = apply_latest(warehouse, batch, "id", epoch)
+        winners = newer_records(warehouse, batch, "id", epoch)
         if winners is None:
-            winners = warehouse.read(LATEST).where(F.lit(False))
+            return
         changed = winners.select(F.col("id").alias("movie_id")).distinct()
         _replace_movies(warehouse, "movies", build_movies(winners), changed, epoch)
+        remember(warehouse, winners, "id", epoch)
 
     _run(stream, checkpoint, handle)
 
 
 def stream_credits(stream: DataFrame, warehouse: Warehouse, checkpoint: str) -> None:
     """Keep ``cast`` and ``crew`` current from a stream of credit_feed rows."""
-    warehouse.schemas[LATEST] = stream.schema
+    warehouse.schemas[LATEST] = _state_schema(stream, "movie_id")
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        winners = apply_latest(warehouse, batch, "movie_id", epoch)
+        winners = newer_records(warehouse, batch, "movie_id", epoch)
         if winners is None:
-            winners = warehouse.read(LATEST).where(F.lit(False))
+            return
         changed = winners.select("movie_id").distinct()
         for spec in (CAST, CREW):
             _replace_movies(warehouse, spec.name, build_child(winners, spec), changed, epoch)
+        remember(warehouse, winners, "movie_id", epoch)
 
     _run(stream, checkpoint, handle)
 
@@ -114,13 +125,13 @@ FIGURES_SCHEMA = T.StructType([
 def stream_genre_revenue(stream: DataFrame, warehouse: Warehouse, checkpoint: str) -> None:
     """Keep ``movies`` and ``genres`` current and publish revenue-by-genre figures after
     every micro-batch (table ``genre_revenue``)."""
-    warehouse.schemas[LATEST] = stream.schema
+    warehouse.schemas[LATEST] = _state_schema(stream, "id")
     warehouse.schemas["genre_revenue"] = FIGURES_SCHEMA
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        winners = apply_latest(warehouse, batch, "id", epoch)
+        winners = newer_records(warehouse, batch, "id", epoch)
         if winners is None:
-            winners = warehouse.read(LATEST).where(F.lit(False))
+            return
         changed = winners.select(F.col("id").alias("movie_id")).distinct()
         _replace_movies(warehouse, "movies", build_movies(winners), changed, epoch)
         _replace_movies(warehouse, "genres", build_child(winners, GENRES), changed, epoch)
@@ -128,6 +139,7 @@ def stream_genre_revenue(stream: DataFrame, warehouse: Warehouse, checkpoint: st
         if loaded is None or loaded < epoch:
             figures = revenue_by_genre_of(warehouse.read("movies"), warehouse.read("genres"))
             warehouse.write("genre_revenue", figures, batch=epoch)
+        remember(warehouse, winners, "id", epoch)
 
     _run(stream, checkpoint, handle)
 

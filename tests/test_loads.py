@@ -10,7 +10,7 @@ from reelflow.operators.upsert import key_changes, upsert
 from reelflow.plans.loads import backfill, load_batch, resume_load
 from reelflow.session import checkpoint_root
 from reelflow.sources import feeds
-from reelflow.sources.csv_files import land_csv_files, parse_csv_files
+from reelflow.sources.csv_files import land_csv_files, parse_csv_files, read_landed
 from reelflow.sources.warehouse import Warehouse
 from reelflow.specs import ALL_TABLES, CREDIT_FEED_COLUMNS
 
@@ -161,7 +161,7 @@ def test_landing_again_replaces_the_file(spark):
     fixed = files.where("file_name = 'a.csv'").withColumn("content", F.lit("movie_id,title,cast,crew\n7,y,[],[]\n"))
     landed, _ = land_csv_files(spark, fixed, CREDIT_FEED_COLUMNS, f"{root}/rows", f"{root}/q")
     assert [(r.source_file, r.movie_id) for r in landed.collect()] == [("a.csv", "7")]
-    everything = spark.read.parquet(f"{root}/rows")
+    everything = read_landed(spark, f"{root}/rows", CREDIT_FEED_COLUMNS)
     assert sorted((r.source_file, r.movie_id) for r in everything.select("source_file", "movie_id").collect()) == [
         ("a.csv", "7"), ("b.csv", "9"),
     ]

@@ -47,7 +47,7 @@ def test_json_elements(spark):
         for r in df.select(json_elements("c", el).alias("e"), json_readable("c", el).alias("ok")).collect()
     ]
     assert got == [
-        ([(1, "a"), (2, "b")], True), ([], True), (None, False), (None, False), (None, False), ([], False),
+        ([(1, "a"), (2, "b")], True), ([], True), (None, False), (None, False), (None, False), (None, False),
         (None, False), (None, False), (None, False), ([(None, "q")], True), ([(5, "sq")], True),
         ([(None, "bad"), (3, "ok")], True), ([(None, "f")], True),
     ]
