@@ -10,7 +10,7 @@ START, END = "<|im_start|>", "<|im_end|>"
 
 def escape(text: Column) -> Column:
     """Write ``<|`` as ``<\\|`` (and ``<\\|`` as ``<\\\\|``, and so on), so that no text holds a control string."""
-    return F.regexp_replace(text, r"<(\\*)\|", r"<$1\\\\|")
+    return F.regexp_replace(text, r"<(\\*)\|", r"<$1\\|")
 
 
 def unescape(text: Column) -> Column:
