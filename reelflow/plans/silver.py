@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelflow.plans.loads import refresh
-from reelflow.plans.tables import build_table
+from reelflow.plans.tables import build_table, empty_like
 from reelflow.session import fresh_folder
 from reelflow.sources.feeds import credit_feed, movie_feed
 from reelflow.sources.warehouse import Warehouse
@@ -106,6 +106,14 @@ def describe_silver_schemas(spark, folder):
     return describe_tables(spark, refreshed_warehouse(spark, folder))
 
 
+def create_silver_tables(spark, folder):
+    """Replace the eight tables, here those of a full build, by empty ones with the declared columns."""
+    wh = refreshed_warehouse(spark, folder)
+    for t in ALL_TABLES:
+        wh.write(t, empty_like(spark, t))
+    return describe_tables(spark, wh).drop("nullable")
+
+
 def register_silver_views(spark, folder):
     """Register the eight written tables as SQL views; ``(view_name, rows)`` per view."""
     wh = refreshed_warehouse(spark, folder)

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from reelflow.functions.parse import json_elements
 from reelflow.plans.batches import prepared_warehouse
 from reelflow.plans.loads import load_batch, refresh
+from reelflow.plans.silver import create_silver_tables
 from reelflow.session import fresh_folder
 from reelflow.sources.csv_files import land_csv_files
 from reelflow.sources.feeds import movie_feed
 from reelflow.sources.warehouse import Warehouse
-from reelflow.specs import GENRES
+from reelflow.specs import GENRES, SCHEMAS
 from reelflow.streaming import feed_stream
 
 COLUMNS = ["id", "title"]
@@ -80,3 +81,8 @@ def test_stream_stopped_between_writes_loses_nothing(spark, small_dir, monkeypat
     monkeypatch.setattr(Warehouse, "write", write)
     feed_stream.stream_movies(feed_stream.feed_stream(spark, f"{root}/in", feed.schema), tables, f"{root}/checkpoint")
     assert tables.read("movies").count() == feed.where("id IS NOT NULL").select("id").distinct().count()
+
+
+def test_created_tables_have_the_declared_columns(spark, small_dir):
+    found = [(r.table_name, r.ordinal, r.column_name) for r in create_silver_tables(spark, small_dir).collect()]
+    assert sorted(found) == sorted((t, n, c) for t in SCHEMAS for n, c in enumerate(SCHEMAS[t].fieldNames(), start=1))
