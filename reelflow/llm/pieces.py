@@ -8,6 +8,7 @@ number of words, and reused wherever the word recurs.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -18,8 +19,8 @@ SPACE = "▁"
 UNKNOWN = -1
 LATIN = "A-Za-zÀ-ÖØ-öø-ɏ"
 WORDS = re.compile(rf"{SPACE}*[{LATIN}]+|{SPACE}*[^{LATIN}{SPACE}\n]+|\n|{SPACE}+")
-#: Longer words are rarely met again and are not remembered.
-LONG_WORD = 60
+#: Characters of new words that are worked on side by side: their arrays take some 200 bytes each.
+LOT_CHARS = 100_000
 
 
 class Arcs(NamedTuple):
@@ -88,6 +89,20 @@ def lay_out(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return characters, np.repeat(ends - lengths, lengths), np.repeat(ends, lengths)
 
 
+def lots(words: set[str]) -> Iterator[list[str]]:
+    """Words in lots of about ``LOT_CHARS`` characters; a longer word is a lot of its own."""
+    lot: list[str] = []
+    size = 0
+    for word in words:
+        if lot and size + len(word) > LOT_CHARS:
+            yield lot
+            lot, size = [], 0
+        lot.append(word)
+        size += len(word)
+    if lot:
+        yield lot
+
+
 def levels(place: np.ndarray) -> list[np.ndarray]:
     """Indices of equal places together, by ascending place."""
     order = np.argsort(place, kind="stable")

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reelflow.llm.pieces import SPACE, UNKNOWN, WORDS, lay_out, levels, vocabulary
+from reelflow.llm.pieces import SPACE, UNKNOWN, WORDS, lay_out, levels, lots, vocabulary
 from reelflow.llm.slices import map_texts
 
 #: Arcs of remembered words that a Python process holds; about 20 bytes each.
@@ -105,8 +105,8 @@ class Sampler:
             # change places, which leaves the mark without a piece: its bytes stand for it.
             marked = text.replace(" ", SPACE) if SPACE not in text else text.translate({32: SPACE, ord(SPACE): " "})
             split.append(WORDS.findall(SPACE + marked) if text else [])
-        if new := set().union(*split).difference(self.first_place):
-            self._learn(list(new))
+        for lot in lots(set().union(*split).difference(self.first_place)):
+            self._learn(lot)
         words = [word for words in split for word in words]
         first = np.fromiter(map(self.first_place.__getitem__, words), np.int64, len(words))
         lengths = np.fromiter(map(len, words), np.int64, len(words))

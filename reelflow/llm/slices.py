@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 #: Characters handed to a text function at once.  One text longer than this is a slice
 #: of its own, so a batch with many long texts never has all its results in memory.
-SLICE_CHARS = 2_000_000
+SLICE_CHARS = 500_000
 
 
 def text_slices(batch: pa.RecordBatch, column: int, limit: int = SLICE_CHARS) -> Iterator[tuple[pa.RecordBatch, list[str]]]:

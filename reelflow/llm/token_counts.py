@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reelflow.llm.pieces import SPACE, UNKNOWN, WORDS, lay_out, levels, vocabulary
+from reelflow.llm.pieces import SPACE, UNKNOWN, WORDS, lay_out, levels, lots, vocabulary
 from reelflow.llm.slices import map_texts
 
 
@@ -80,8 +80,9 @@ class PrefixCounter:
     def counts(self, texts: list[str]) -> list[np.ndarray]:
         """For each text an array whose entry ``n`` counts the tokens of its first ``n`` characters."""
         split = [WORDS.findall(SPACE + text.replace(" ", SPACE)) if text else [] for text in texts]
-        new = set().union(*split).difference(self.words)
-        learned = self._learn(list(new)) if new else {}
+        learned: dict[str, bytes] = {}
+        for lot in lots(set().union(*split).difference(self.words)):
+            learned |= self._learn(lot)
         if len(self.words) + len(learned) > self.MAX_WORDS:
             learned |= {word: self.words[word] for word in set().union(*split).intersection(self.words)}
             self.words = {}
