@@ -18,6 +18,7 @@ from reelflow.specs import CODE_SENTINEL, ID_SENTINEL
 
 DEFAULT_ACTOR = "Islin Garistor"
 DEFAULT_CREW_MEMBER = "Honwen Ankaquida"
+DEFAULT_FIRST_NAME = "Honwen"
 DEFAULT_PERSON = 145
 
 
@@ -406,6 +407,35 @@ def crew_career(spark, folder, name: str = DEFAULT_CREW_MEMBER):
     return crew_career_of(*_tables(spark, folder, "crew", "movies"), name=name)
 
 
+def find_crew_by_first_name_of(crew, movies, first: str = DEFAULT_FIRST_NAME):
+    """Crew members with a name that is ``first`` or starts with it and a space.
+
+    Each distinct name is normalized once.  A person found by one spelling comes with all
+    their names, jobs and movies.  A blank ``first`` finds nobody.
+    """
+    from reelflow.functions.text import normalize_name
+
+    wanted = normalize_name(first) or ""
+    rows = crew.where(F.col("id").isNotNull()).select("id", "name", "job", "movie_id")
+    key = F.col("_key")
+    matches = (key == wanted) | key.startswith(wanted + " ") if wanted else F.lit(False)
+    spelled = rows.select("name").distinct().withColumn("_key", name_key("name")).where(matches)
+    people = rows.join(spelled, "name", "left_semi").select("id").distinct()
+    credits = rows.join(people, "id", "left_semi").join(movies.select("movie_id", "release_date"), "movie_id", "left")
+    return credits.groupBy(F.col("id").alias("person_id")).agg(
+        F.sort_array(F.collect_set("name")).alias("names"),
+        F.sort_array(F.collect_set("job")).alias("jobs"),
+        F.countDistinct("movie_id").alias("n_movies"),
+        F.min("release_date").alias("first_release"),
+        F.max("release_date").alias("last_release"),
+    )
+
+
+def find_crew_by_first_name(spark, folder, first: str = DEFAULT_FIRST_NAME):
+    """Crew members found by first name, with the jobs, movies and years that tell them apart."""
+    return find_crew_by_first_name_of(*_tables(spark, folder, "crew", "movies"), first=first)
+
+
 def person_filmography_of(cast, crew, movies, person_id: int = DEFAULT_PERSON):
     c = cast.where(F.col("id") == person_id).select(
         "movie_id", "credit_id", F.lit("cast").alias("role_kind"), F.col("character").alias("role"),

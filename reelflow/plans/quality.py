@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelflow.functions.parse import (
@@ -13,7 +13,7 @@ from reelflow.functions.parse import (
     read_int,
     trimmed,
 )
-from reelflow.sources.feeds import credit_feed, movie_feed
+from reelflow.sources.feeds import credit_csv_files, credit_feed, movie_csv_files, movie_feed
 from reelflow.specs import CAST, CREW, MOVIE_CHILDREN
 
 REPORT_SCHEMA = "batch_id bigint, column_name string, problem string, rows bigint"
@@ -24,12 +24,14 @@ def _missing(c):
 
 
 def _problem_counts(df: DataFrame, checks: list[tuple[str, str, object]]) -> DataFrame:
-    """Count, per batch, the rows meeting each (column_name, problem, condition) check.
+    """Sum, per batch, each (column_name, problem, value) check; a condition counts its rows.
 
     All checks are counted in one aggregation over the feed, then unpivoted; zero counts
     are dropped.  A ``rows`` total per batch is added under column '*'.
     """
-    aggs = [F.count(F.lit(1)).alias("c0")] + [F.count_if(cond).alias(f"c{i + 1}") for i, (_, _, cond) in enumerate(checks)]
+    aggs = [F.count(F.lit(1)).alias("c0")] + [
+        F.coalesce(F.sum(value.cast("bigint")), F.lit(0)).alias(f"c{i + 1}") for i, (_, _, value) in enumerate(checks)
+    ]
     per_batch = df.groupBy("batch_id").agg(*aggs)
     labels = [("*", "rows")] + [(c, p) for c, p, _ in checks]
     long = per_batch.select(
@@ -71,7 +73,6 @@ def validate_credit_feed_of(feed: DataFrame) -> DataFrame:
     # Person ids must be JSON integers: a quoted number parses as text here and so
     # counts as missing an integer id.
     checks = [("movie_id", "missing", _missing("movie_id"))]
-    element_counts = []
     for spec in (CAST, CREW):
         c = spec.json_column
         parsed = json_array(c, spec.element)
@@ -82,22 +83,11 @@ def validate_credit_feed_of(feed: DataFrame) -> DataFrame:
             (c, "empty", readable & (F.size(parsed) == 0)),
         ]
         els = F.when(readable, parsed)
-        element_counts += [
+        checks += [
             (c, "no_credit_id", F.size(F.filter(els, lambda x: x["credit_id"].isNull()))),
             (c, "no_person_id", F.size(F.filter(els, lambda x: x["id"].isNull()))),
         ]
-    rows = _problem_counts(feed, checks)
-    sums = feed.groupBy("batch_id").agg(*[
-        F.sum(F.coalesce(n, F.lit(0))).alias(f"e{i}") for i, (_, _, n) in enumerate(element_counts)
-    ])
-    elems = sums.select(
-        "batch_id",
-        F.explode(F.array(*[
-            F.struct(F.lit(c).alias("column_name"), F.lit(p).alias("problem"), F.col(f"e{i}").alias("rows"))
-            for i, (c, p, _) in enumerate(element_counts)
-        ])).alias("_p"),
-    ).select("batch_id", "_p.column_name", "_p.problem", F.col("_p.rows").cast("bigint").alias("rows"))
-    return rows.unionByName(elems.where(F.col("rows") > 0))
+    return _problem_counts(feed, checks)
 
 
 def validate_credit_feed(spark, folder):
@@ -107,18 +97,13 @@ def validate_credit_feed(spark, folder):
 
 def malformed_json_cells(feed: DataFrame) -> DataFrame:
     """Cells of the five JSON columns that are non-null and not a JSON array of objects."""
-    parts = []
+    cells = []
     for spec in MOVIE_CHILDREN:
         c = spec.json_column
         bad = F.col(c).isNotNull() & ~F.coalesce(json_readable(c, spec.element), F.lit(False))
-        parts.append(
-            feed.where(bad).select(
-                "source_file", "line_no", F.lit(c).alias("column_name"), "batch_id", "id", F.col(c).alias("cell")
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+        cells.append(F.when(bad, F.struct(F.lit(c).alias("column_name"), F.col(c).alias("cell"))))
+    found = feed.select("source_file", "line_no", "batch_id", "id", F.explode(F.array_compact(F.array(*cells))).alias("_c"))
+    out = found.select("source_file", "line_no", "_c.column_name", "batch_id", "id", "_c.cell")
     return out.dropDuplicates(["source_file", "line_no", "column_name"])
 
 
@@ -141,20 +126,23 @@ def _files(feed: DataFrame, name: str) -> DataFrame:
 def late_files_of(movie: DataFrame, credit: DataFrame) -> DataFrame:
     """Files that landed after a file of a later batch of the same feed.
 
-    Files are few compared with rows (one per chunk), so the comparison works on the
-    per-file summary: for each feed and batch, the earliest landing of any file, then a
-    join of each file to the higher batches that landed strictly before it.
+    A file is late if the earliest landing of all later batches, a running minimum over
+    the feed's batches, came before its own.  Only late files are then joined to the
+    batches that overtook them.
     """
     files = _files(movie, "movies").unionByName(_files(credit, "credits"))
     first_landing = files.groupBy("feed", F.col("batch_id").alias("other_batch")).agg(
         F.min("landed_at").alias("other_first")
     )
+    later = Window.partitionBy("feed").orderBy(F.desc("other_batch")).rowsBetween(Window.unboundedPreceding, -1)
+    overtaken = first_landing.select("feed", F.col("other_batch").alias("batch_id"), F.min("other_first").over(later).alias("_next"))
+    late = files.join(overtaken, ["feed", "batch_id"]).where(F.col("_next") < F.col("landed_at"))
     cond = (
         (F.col("f.feed") == F.col("o.feed"))
         & (F.col("o.other_batch") > F.col("f.batch_id"))
         & (F.col("o.other_first") < F.col("f.landed_at"))
     )
-    j = files.alias("f").join(first_landing.alias("o"), cond)
+    j = late.alias("f").join(first_landing.alias("o"), cond)
     return j.groupBy("f.feed", "f.source_file", "f.batch_id", "f.landed_at", "f.rows").agg(
         F.countDistinct("o.other_batch").alias("overtaken_by")
     ).select("feed", "source_file", "batch_id", "landed_at", "overtaken_by", "rows")
@@ -185,3 +173,23 @@ def batch_arrival_summary(spark, folder):
     )
 
 
+def load_lag_of(*landed: DataFrame, first_day: str = "2026-01-01") -> DataFrame:
+    """Per batch, the days from the batch's own day to the landing of its last file.
+
+    Batches are days, and batch 1 is ``first_day``.  ``landed`` are tables with a
+    ``batch_id`` and a ``landed_at``.
+    """
+    last = None
+    for files in landed:
+        part = files.select("batch_id", "landed_at")
+        last = part if last is None else last.unionByName(part)
+    last = last.groupBy("batch_id").agg(F.max("landed_at").alias("last_landed"))
+    day = F.date_add(F.lit(first_day).cast("date"), (F.col("batch_id") - 1).cast("int"))
+    return last.select(
+        "batch_id", day.alias("batch_day"), "last_landed", F.date_diff(F.col("last_landed").cast("date"), day).alias("lag_days")
+    )
+
+
+def load_lag_by_batch(spark, folder):
+    """How long after its day each batch was complete, over both feeds and the raw CSV files."""
+    return load_lag_of(*[read(spark, folder) for read in (movie_feed, credit_feed, movie_csv_files, credit_csv_files)])

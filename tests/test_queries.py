@@ -111,7 +111,7 @@ def test_pagerank_against_numpy(person_movie):
     r = np.full(n, 1.0 / n)
     for _ in range(1000):
         r = 0.15 / n + 0.85 * col @ r
-    got = {row.person_id: row.score for row in pagerank(co_credit_weights(person_movie)).collect()}
+    got = {row.person_id: row.score for row in pagerank(person_movie).collect()}
     assert len(got) == n
     for p, i in idx.items():
         assert got[p] == pytest.approx(r[i], rel=1e-4)
