@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from functools import reduce
+from math import ceil
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelflow.llm.groups import staged
@@ -20,12 +21,14 @@ TOPICS = {
 }
 #: Target share of a value: its present share to this power, scaled to add up to 1.
 POWERS = {"source": 0.7, "lang": 0.9, "topic": 0.9}
+#: Share of a corpus's tokens that a mix keeps.
+BUDGET = 0.6
 #: Values of a dimension with a target of their own; smaller ones share one.
 MAX_VALUES = 1_000
-#: Sweeps over all dimensions between two looks at the gaps, and the most there are.
-SWEEPS, MAX_SWEEPS = 5, 60
-#: Largest relative gap between a raked and a target share.
-GAP = 1e-6
+#: Most sweeps over all dimensions, and the change of keep probabilities at which they end.
+MAX_SWEEPS, CHANGE = 60, 1e-6
+#: Cells that a task holds, and the most rows of a table that every task gets whole.
+TASK_CELLS, BROADCAST_ROWS = 100_000, 500_000
 OTHER = "(other)"
 
 
@@ -47,66 +50,84 @@ def _pooled(column: str, named: list[str]) -> Column:
     return F.when(F.col(column).isin(named), F.col(column)).otherwise(OTHER)
 
 
-def rake(cells: DataFrame, targets: dict[str, dict[str, float]]) -> DataFrame:
-    """Iterative proportional fitting: scale ``weight`` until every dimension has its target shares.
+def due_tokens(sizes: DataFrame, power: float, budget: float) -> DataFrame:
+    """Add ``due``: how many of each value's ``tokens`` a mix of ``budget`` tokens has.
 
-    ``cells`` has one row per combination of values that have a target, so its size is
-    bounded by the targets and all steps run in one task without a shuffle.  Weights are
-    scaled to one dimension's targets after the other until all gaps are small.  Targets
-    that no weights can meet together are met as nearly as the last sweep does.
+    It is in proportion to the tokens to the power, but never more than there are: values
+    too small for their share are due whole, and the others share what is left.
+    """
+    part, rate = F.pow("tokens", F.lit(power)), 0.0
+    while True:
+        whole = part * rate >= F.col("tokens")
+        filled, parts = sizes.agg(F.sum(F.when(whole, F.col("tokens")).otherwise(0.0)), F.sum(F.when(whole, 0.0).otherwise(part))).first()
+        # The rate only rises, as every value that is due whole leaves more to the others.
+        if not parts or (budget - filled) / parts <= rate * (1 + 1e-12):
+            return sizes.withColumn("due", F.least("tokens", part * rate))
+        rate = (budget - filled) / parts
+
+
+def rake(cells: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
+    """Iterative proportional fitting: add ``weight``, at most ``tokens``, that has every dimension's targets.
+
+    ``cells`` has one row per combination of values, and ``targets`` has for each dimension
+    a table of its values and their ``due`` weight.  Weights are scaled to one dimension's
+    targets after the other until they stay.  A cell that reaches its tokens is held
+    there, and the others of its value make up for it.  Targets that no weights can meet
+    together are met as nearly as the last sweep does.
     """
-    wanted = {d: F.create_map(*[F.lit(x) for pair in shares.items() for x in pair]) for d, shares in targets.items()}
     checkpoint_root(cells.sparkSession)
-    raked = cells.repartition(1)
-    for _ in range(0, MAX_SWEEPS, SWEEPS):
-        for _ in range(SWEEPS):
-            for d in targets:
-                reached = F.sum("weight").over(Window.partitionBy(d))
-                raked = raked.withColumn("weight", F.when(reached > 0, F.col("weight") * wanted[d][F.col(d)] / reached).otherwise(0.0))
+    # Joins by a dimension of few values do not deal out the cells by them.
+    few = {d: wanted.count() <= BROADCAST_ROWS for d, wanted in targets.items()}
+    raked = cells.withColumn("weight", F.col("tokens"))
+    for d, wanted in targets.items():
+        due = wanted.select(d, F.col("due").alias(f"_due_{d}"))
+        raked = raked.join(F.broadcast(due) if few[d] else due, d)
+    raked = raked.coalesce(max(1, ceil(cells.count() / TASK_CELLS))).checkpoint()
+    full = F.col("weight") >= F.col("tokens")
+    for _ in range(MAX_SWEEPS):
+        raked = raked.withColumn("_before", F.col("weight"))
+        for d in targets:
+            sums = raked.groupBy(d).agg(F.sum(F.when(full, F.col("weight")).otherwise(0.0)).alias("_full"), F.sum(F.when(full, 0.0).otherwise(F.col("weight"))).alias("_free"))
+            due, reached = F.col(f"_due_{d}"), F.col("_full") + F.col("_free")
+            factor = F.when(due < reached, due / reached).when(F.col("_free") > 0, (due - F.col("_full")) / F.col("_free")).otherwise(1.0)
+            scaled = raked.join(F.broadcast(sums) if few[d] else sums, d)
+            raked = scaled.withColumn("weight", F.least("tokens", F.col("weight") * factor)).drop("_full", "_free")
         raked = raked.checkpoint()
-        gaps = [F.abs(F.sum("weight").over(Window.partitionBy(d)) / wanted[d][F.col(d)] - 1) for d in targets]
-        if (raked.where("weight > 0").select(F.greatest(*gaps, F.lit(0.0)).alias("gap")).agg(F.max("gap")).first()[0] or 0.0) < GAP:
+        if (raked.agg(F.max(F.abs(F.col("weight") - F.col("_before")) / F.col("tokens"))).first()[0] or 0.0) < CHANGE:
             break
-    return raked
+    return raked.select(*cells.columns, "weight")
 
 
-def sampling_plan(docs: DataFrame, text: str = "text", powers: dict[str, float] = POWERS) -> tuple[DataFrame, dict[str, list[str]]]:
+def sampling_plan(docs: DataFrame, text: str = "text", powers: dict[str, float] = POWERS, budget: float = BUDGET) -> tuple[DataFrame, dict[str, list[str]]]:
     """Probability of keeping a token, by cell, and the values that have cells of their own."""
     dimensions = tuple(powers)
     cells = _with_cells(docs, text, dimensions).groupBy(*[F.col(f"_{d}").alias(d) for d in dimensions]).agg(F.sum("_tokens").alias("tokens"))
     cells = staged(cells.where("tokens > 0"), "cells")
-    named, targets = {}, {}
-    for d, power in powers.items():
+    named = {}
+    for d in dimensions:
         sizes = cells.groupBy(d).agg(F.sum("tokens").alias("tokens"))
-        largest = sizes.orderBy(F.desc("tokens"), d).limit(MAX_VALUES).collect()
-        named[d] = [row[d] for row in largest]
-        whole = sizes.agg(F.sum("tokens")).first()[0] or 0.0
-        shares = {row[d]: (row["tokens"] / whole) ** power for row in largest}
-        rest = whole - sum(row["tokens"] for row in largest)
-        if rest > 0.5:
-            shares[OTHER] = (rest / whole) ** power
-        targets[d] = {value: share / sum(shares.values()) for value, share in shares.items()} or {OTHER: 1.0}
-    pooled = cells.withColumns({d: _pooled(d, named[d]) for d in dimensions}).groupBy(*dimensions).agg(F.sum("tokens").alias("tokens"))
-    raked = rake(pooled.withColumn("weight", F.col("tokens")), targets)
-    ratio = raked.withColumn("ratio", F.col("weight") / F.col("tokens"))
-    highest = ratio.agg(F.max("ratio")).first()[0] or 1.0
-    return ratio.select(*dimensions, (F.col("ratio") / highest).alias("keep_probability")), named
-
-
-def mix(docs: DataFrame, key: str = "doc_id", text: str = "text", powers: dict[str, float] = POWERS, seed: int = 0) -> DataFrame:
+        named[d] = [row[d] for row in sizes.orderBy(F.desc("tokens"), d).limit(MAX_VALUES).collect()]
+    cells = cells.withColumns({d: _pooled(d, named[d]) for d in dimensions}).groupBy(*dimensions).agg(F.sum("tokens").alias("tokens"))
+    kept = budget * (cells.agg(F.sum("tokens")).first()[0] or 0.0)
+    targets = {d: due_tokens(cells.groupBy(d).agg(F.sum("tokens").alias("tokens")), power, kept) for d, power in powers.items()}
+    return rake(cells, targets).select(*dimensions, (F.col("weight") / F.col("tokens")).alias("keep_probability")), named
+
+
+def mix(docs: DataFrame, key: str = "doc_id", text: str = "text", powers: dict[str, float] = POWERS, seed: int = 0, budget: float = BUDGET) -> DataFrame:
     """Sample documents so that their tokens have the target shares of every dimension.
 
     ``powers`` names the dimensions (columns of ``docs``, and ``topic``, which is told from
-    the text) and how much each is evened out.  Returns the input's columns, and
-    ``keep_probability``, for the documents drawn.  A document's probability is its
-    cell's raked weight per token, scaled so that the highest is 1: expected tokens meet
-    the targets exactly.
+    the text) and how much each is evened out.  ``budget`` is the share of all tokens that
+    are kept, as expected.  Returns the input's columns, and ``keep_probability``, for the
+    documents drawn.  A document's probability is its cell's raked weight per token.
+    Values with fewer tokens than their share of the budget stay whole, and the others
+    fill it.
 
     The draw depends on ``seed`` and the key alone, so rows that repeat a key are drawn
     together.  Null values of a dimension are a value of their own.  Documents without
     words weigh nothing and stay.  An input column ``keep_probability`` is replaced.
     """
-    plan, named = sampling_plan(docs, text, powers)
+    plan, named = sampling_plan(docs, text, powers, budget)
     places = {f"_{d}": _pooled(f"_{d}", named[d]) for d in powers}
     placed = _with_cells(docs.drop("keep_probability"), text, tuple(powers)).withColumns(places)
     plan = plan.select(*[F.col(d).alias(f"_{d}") for d in powers], F.col("keep_probability"))

@@ -140,10 +140,20 @@ def test_license_notices_are_found_where_they_are(spark):
 
 
 def test_raking_meets_all_targets(spark):
-    cells = spark.createDataFrame([("a", "x", 90.0), ("a", "y", 5.0), ("b", "x", 20.0), ("b", "y", 40.0)], "source string, lang string, weight double")
-    raked = rake(cells, {"source": {"a": 0.5, "b": 0.5}, "lang": {"x": 0.3, "y": 0.7}})
-    for column, shares in (("source", {"a": 0.5, "b": 0.5}), ("lang", {"x": 0.3, "y": 0.7})):
-        assert {r[0]: round(r[1], 4) for r in raked.groupBy(column).agg(F.sum("weight")).collect()} == shares
+    cells = spark.createDataFrame([("a", "x", 90.0), ("a", "y", 5.0), ("b", "x", 20.0), ("b", "y", 40.0)], "source string, lang string, tokens double")
+    targets = {"source": {"a": 0.5, "b": 0.5}, "lang": {"x": 0.3, "y": 0.7}}
+    raked = rake(cells, {d: spark.createDataFrame([(value, 10 * share) for value, share in shares.items()], f"{d} string, due double") for d, shares in targets.items()})
+    for column, shares in targets.items():
+        assert {r[0]: round(r[1] / 10, 4) for r in raked.groupBy(column).agg(F.sum("weight")).collect()} == shares
+
+
+def test_a_tiny_source_is_kept_whole_and_lowers_no_other_rate(spark):
+    rows = [(n, "some words of a text", "en", "hot" if n % 3 == 0 else f"s{n % 20}") for n in range(6000)]
+    usual = mix(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).count()
+    drawn = mix(spark.createDataFrame([*rows, (6000, "a single text", "en", None)], "doc_id long, text string, lang string, source string"))
+    rates = {r.source: r.keep_probability for r in drawn.select("source", "keep_probability").distinct().collect()}
+    assert abs(drawn.count() - usual) < 10 and abs(usual / 6000 - 0.6) < 0.03
+    assert rates[None] > 0.999999 and rates["hot"] < rates["s1"]
 
 
 def test_mixing_samples_whole_rows(spark, docs):
