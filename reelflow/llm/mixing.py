@@ -13,7 +13,7 @@ from reelflow.llm.groups import staged
 from reelflow.llm.slices import once
 from reelflow.session import checkpoint_root
 
-#: Beginnings of words that tell a topic; a document belongs to the first topic it has one of.
+#: Words that tell a topic, in lower case; a document belongs to the first topic it has a word of.
 TOPICS = {
     "legal": ("license", "licensed", "copyright", "warranty", "court", "agreement"),
     "software": ("token", "password", "api", "http", "https", "function", "server", "config"),
@@ -33,9 +33,16 @@ OTHER = "(other)"
 
 
 def topic_of(text: Column, topics: dict[str, tuple[str, ...]] = TOPICS) -> Column:
-    """The first topic with a word that a text has after a space, or ``general``."""
-    told = [F.when(reduce(or_, [F.contains(text, F.lit(f" {seed}")) for seed in seeds]), F.lit(name)) for name, seeds in topics.items()]
-    return F.coalesce(*told, F.lit("general"))
+    """The first topic that a lower-case text has a whole word of, or ``general``.
+
+    Words are runs of letters and digits.  The plain search spares most texts the slower pattern.
+    """
+
+    def told(seeds: tuple[str, ...]) -> Column:
+        whole = rf"(?<![\p{{L}}\p{{N}}])(?:{'|'.join(seeds)})(?![\p{{L}}\p{{N}}])"
+        return reduce(or_, [F.contains(text, F.lit(seed)) for seed in seeds]) & text.rlike(whole)
+
+    return F.coalesce(*[F.when(told(seeds), F.lit(name)) for name, seeds in topics.items()], F.lit("general"))
 
 
 def _with_cells(docs: DataFrame, text: str, dimensions: tuple[str, ...]) -> DataFrame:
