@@ -23,13 +23,10 @@ TOPICS = {
 POWERS = {"source": 0.7, "lang": 0.9, "topic": 0.9}
 #: Share of a corpus's tokens that a mix keeps.
 BUDGET = 0.6
-#: Values of a dimension with a target of their own; smaller ones share one.
-MAX_VALUES = 1_000
 #: Most sweeps over all dimensions, and the change of keep probabilities at which they end.
 MAX_SWEEPS, CHANGE = 60, 1e-6
 #: Cells that a task holds, and the most rows of a table that every task gets whole.
 TASK_CELLS, BROADCAST_ROWS = 100_000, 500_000
-OTHER = "(other)"
 
 
 def topic_of(text: Column, topics: dict[str, tuple[str, ...]] = TOPICS) -> Column:
@@ -53,10 +50,6 @@ def _with_cells(docs: DataFrame, text: str, dimensions: tuple[str, ...]) -> Data
     return lower.withColumns({"_tokens": tokens, "_topic": topic_of(F.col("_lower"))} | {f"_{d}": v for d, v in values.items()}).drop("_lower")
 
 
-def _pooled(column: str, named: list[str]) -> Column:
-    return F.when(F.col(column).isin(named), F.col(column)).otherwise(OTHER)
-
-
 def due_tokens(sizes: DataFrame, power: float, budget: float) -> DataFrame:
     """Add ``due``: how many of each value's ``tokens`` a mix of ``budget`` tokens has.
 
@@ -105,19 +98,14 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
     return raked.select(*cells.columns, "weight")
 
 
-def sampling_plan(docs: DataFrame, text: str = "text", powers: dict[str, float] = POWERS, budget: float = BUDGET) -> tuple[DataFrame, dict[str, list[str]]]:
-    """Probability of keeping a token, by cell, and the values that have cells of their own."""
+def sampling_plan(docs: DataFrame, text: str = "text", powers: dict[str, float] = POWERS, budget: float = BUDGET) -> DataFrame:
+    """Probability of keeping a token, for every combination of values that has tokens."""
     dimensions = tuple(powers)
     cells = _with_cells(docs, text, dimensions).groupBy(*[F.col(f"_{d}").alias(d) for d in dimensions]).agg(F.sum("_tokens").alias("tokens"))
     cells = staged(cells.where("tokens > 0"), "cells")
-    named = {}
-    for d in dimensions:
-        sizes = cells.groupBy(d).agg(F.sum("tokens").alias("tokens"))
-        named[d] = [row[d] for row in sizes.orderBy(F.desc("tokens"), d).limit(MAX_VALUES).collect()]
-    cells = cells.withColumns({d: _pooled(d, named[d]) for d in dimensions}).groupBy(*dimensions).agg(F.sum("tokens").alias("tokens"))
     kept = budget * (cells.agg(F.sum("tokens")).first()[0] or 0.0)
     targets = {d: due_tokens(cells.groupBy(d).agg(F.sum("tokens").alias("tokens")), power, kept) for d, power in powers.items()}
-    return rake(cells, targets).select(*dimensions, (F.col("weight") / F.col("tokens")).alias("keep_probability")), named
+    return rake(cells, targets).select(*dimensions, (F.col("weight") / F.col("tokens")).alias("keep_probability"))
 
 
 def mix(docs: DataFrame, key: str = "doc_id", text: str = "text", powers: dict[str, float] = POWERS, seed: int = 0, budget: float = BUDGET) -> DataFrame:
@@ -134,12 +122,9 @@ def mix(docs: DataFrame, key: str = "doc_id", text: str = "text", powers: dict[s
     together.  Null values of a dimension are a value of their own.  Documents without
     words weigh nothing and stay.  An input column ``keep_probability`` is replaced.
     """
-    plan, named = sampling_plan(docs, text, powers, budget)
-    places = {f"_{d}": _pooled(f"_{d}", named[d]) for d in powers}
-    placed = _with_cells(docs.drop("keep_probability"), text, tuple(powers)).withColumns(places)
-    plan = plan.select(*[F.col(d).alias(f"_{d}") for d in powers], F.col("keep_probability"))
-    # The plan has a row per combination of values with targets, which are limited.
-    joined = placed.join(F.broadcast(plan), [f"_{d}" for d in powers], "left")
+    plan = sampling_plan(docs, text, powers, budget).select(*[F.col(d).alias(f"_{d}") for d in powers], "keep_probability")
+    placed = _with_cells(docs.drop("keep_probability"), text, tuple(powers))
+    joined = placed.join(F.broadcast(plan) if plan.count() <= BROADCAST_ROWS else plan, [f"_{d}" for d in powers], "left")
     draw = F.pmod(F.xxhash64(F.lit(seed), key), F.lit(1 << 52)) / float(1 << 52)
     probability = F.when(F.col("_tokens") == 0, 1.0).otherwise(F.col("keep_probability"))
     kept = joined.withColumn("keep_probability", probability).where(draw < F.col("keep_probability"))

@@ -18,7 +18,7 @@ from reelflow.llm.chat import read_turns, training_examples
 from reelflow.llm.embedding_duplicates import near_duplicate_embeddings
 from reelflow.llm.groups import components
 from reelflow.llm.licenses import license_matches, license_notices
-from reelflow.llm.mixing import mix, rake, topic_of
+from reelflow.llm.mixing import mix, rake, sampling_plan, topic_of
 from reelflow.llm.near_duplicates import ngram_jaccard_join
 from reelflow.llm.segmentation import decode_pieces, sample_segmentations
 from reelflow.llm.token_counts import longest_prefix, prefix_token_counts, tokens_of_prefix
@@ -147,6 +147,12 @@ def test_raking_meets_all_targets(spark):
         assert {r[0]: round(r[1] / 10, 4) for r in raked.groupBy(column).agg(F.sum("weight")).collect()} == shares
 
 
+def test_every_source_has_a_target_of_its_own(spark):
+    table = spark.range(1500).selectExpr("id AS doc_id", "'some words' AS text", "'en' AS lang", "concat('site', id) AS source")
+    plan = sampling_plan(table).collect()
+    assert len(plan) == 1500 and {round(r.keep_probability, 4) for r in plan} == {0.6}
+
+
 def test_topics_are_told_by_whole_words(spark):
     texts = {"text\nlicensed under": "legal", "a\tcourt": "legal", "(copyright)": "legal", "an api.": "software", "mail": "contact", "er sagte telich": "general", "courtyard apis": "general", "élicense": "general"}
     told = spark.createDataFrame([(text,) for text in texts], "text string").select("text", topic_of(F.col("text")).alias("topic"))
