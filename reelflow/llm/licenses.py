@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import random
-from functools import reduce
-from operator import or_
+from collections import Counter
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,22 +11,56 @@ from pyspark.sql import functions as F
 from reelflow.llm.groups import staged
 from reelflow.llm.slices import once
 
-#: Short notices by which works name their license, and the license's SPDX identifier.
+#: Licenses with versions, by SPDX identifier; notices word the version in several ways.
+VERSIONED = (
+    ("Apache-2.0", "Apache License", "2.0"),
+    ("GPL-2.0", "GNU General Public License", "2"),
+    ("GPL-3.0", "GNU General Public License", "3"),
+    ("LGPL-2.1", "GNU Lesser General Public License", "2.1"),
+    ("LGPL-3.0", "GNU Lesser General Public License", "3"),
+    ("AGPL-3.0", "GNU Affero General Public License", "3"),
+    ("MPL-2.0", "Mozilla Public License", "2.0"),
+    ("EPL-1.0", "Eclipse Public License", "1.0"),
+    ("EPL-2.0", "Eclipse Public License", "2.0"),
+)
+#: Licenses whose names are so short that a notice is told by the word before them, too.
+SHORT = (("MIT", "MIT License"), ("ISC", "ISC License"), ("BSD", "BSD License"), ("GPL-2.0", "GPL v2"), ("GPL-3.0", "GPL v3"))
+#: Creative Commons licenses by the short and the long form of their terms.
+COMMONS = (
+    ("BY", "Attribution"),
+    ("BY-SA", "Attribution-ShareAlike"),
+    ("BY-ND", "Attribution-NoDerivatives"),
+    ("BY-NC", "Attribution-NonCommercial"),
+    ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+    ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
+)
+#: The part of a notice that names its license, and the license's SPDX identifier.  Words that
+#: may lead in to it are left out.  Each has five words or more, as shorter ones are no shingle.
 NOTICES = (
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
-    ("MIT", "Released under the MIT License"),
-    ("MIT", "This project is licensed under the MIT License"),
+    *((name, f"{lead} the {title}{form}{version}") for name, title, version in VERSIONED for lead in ("under", "terms of") for form in (", version ", " v", " v. ", " ")),
+    *((name, f"version {version} of the {title}") for name, title, version in VERSIONED),
+    *((name, f"{lead} the {title}") for name, title in SHORT for lead in ("licensed under", "released under", "distributed under", "available under", "terms of")),
+    *((f"CC-{terms}-4.0", f"CC {terms} 4.0") for terms, _ in COMMONS[1:]),
+    *(("CC-BY-4.0", f"{lead} CC BY 4.0") for lead in ("under", "a", "the")),
+    *((f"CC-{terms}-4.0", f"Creative Commons {title} 4.0 International") for terms, title in COMMONS),
+    ("MIT", "The MIT License (MIT) Copyright"),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3"),
+    ("ISC", "with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies"),
+    ("BSD", "under the BSD 2-Clause License"),
+    ("BSD", "under the BSD 3-Clause License"),
+    ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
     ("GPL-2.0-or-later", "either version 2 of the License, or (at your option) any later version"),
     ("GPL-3.0-or-later", "either version 3 of the License, or (at your option) any later version"),
-    ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0"),
+    ("CC0-1.0", "licensed under CC0 1.0"),
+    ("CC0-1.0", "under CC0 1.0 Universal"),
+    ("CC0-1.0", "the CC0 1.0 Universal"),
+    ("CC0-1.0", "Creative Commons Zero v1.0 Universal"),
+    ("Unlicense", "is licensed under the Unlicense"),
+    ("Unlicense", "is released under the Unlicense"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain"),
 )
+#: Words of notices that many other texts have, too.
+COMMON = frozenset("a and any available by distributed either free hereby in is it may not of or permission provided released terms that the this to under version with".split())
 NGRAM, CONTAINMENT = 5, 0.8
 #: A window has this many shingles (8 words); every second half overlaps the next window.
 WINDOW = 4
@@ -58,11 +91,14 @@ def with_shingles(df: DataFrame, text: str) -> DataFrame:
     return split.withColumn("_shingles", once(shingles)).drop("_words")
 
 
-def telling_words(words: list[str]) -> set[str]:
-    """Words of which a text must hold one to contain a template: without them too few shingles are left."""
+def telling_words(words: list[str], uses: Counter[str]) -> set[str]:
+    """Words of which a text must hold one to contain a template: without them too few shingles are left.
+
+    Words that many templates use (``uses``) come first, so that few words tell them all.
+    """
     shingles = {tuple(words[i : i + NGRAM]) for i in range(max(len(words) - NGRAM, 0) + 1)}
     told: set[str] = set()
-    for word in sorted(set(words), key=lambda w: (-len(w), w)):
+    for word in sorted(set(words), key=lambda w: (w in COMMON or w.isdigit(), -uses[w], -len(w), w)):
         told.add(word)
         if sum(told.isdisjoint(shingle) for shingle in shingles) < CONTAINMENT * len(shingles):
             break
@@ -107,8 +143,10 @@ def license_matches(docs: DataFrame, templates: DataFrame, key: str = "doc_id",
     known = staged(known.select("template_id", "license", F.array_distinct("_shingles").alias("_wanted")), "licenses")
     values = [row["_band"] for row in bands.select("_band").distinct().collect()]
 
-    told = set().union(*(telling_words(row[0]) for row in templates.select(words(F.col("text"))).collect() if row[0]))
-    may_hold = reduce(or_, [F.contains("_lower", F.lit(word)) for word in sorted(told)], F.lit(False))
+    wanted = [row[0] for row in templates.select(words(F.col("text"))).collect() if row[0]]
+    uses = Counter(word for template in wanted for word in set(template))
+    told = sorted(set().union(*(telling_words(template, uses) for template in wanted)))
+    may_hold = F.col("_lower").rlike(rf"(?<![\p{{L}}\p{{N}}])(?:{'|'.join(told)})(?![\p{{L}}\p{{N}}])") if told else F.lit(False)
     lower = docs.select(F.col(key).alias("_key"), F.col(text).alias("_text"), once(F.lower(text)).alias("_lower"))
     texts = lower.where(may_hold).select("_key", "_text", F.xxhash64("_text").alias("_hash"))
     hit = F.filter(band_values(WINDOW), lambda value: value.isin(values))
