@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from reelflow.llm.chat import conversation_digests, training_examples
 from reelflow.llm.embedding_duplicates import near_duplicate_embeddings
+from reelflow.llm.exact_duplicates import exact_duplicates
 from reelflow.llm.licenses import license_matches, license_notices
 from reelflow.llm.mixing import mix
 from reelflow.llm.near_duplicates import ngram_jaccard_join
@@ -102,3 +103,9 @@ def document_token_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     folder = fresh_folder(spark, "token-files")
     write_token_files(read(spark, sf_dir, "documents"), folder, vocabulary_file("word_bpe_49k.json"), END_OF_DOCUMENT)
     return with_checksums(read_token_files(spark, folder)).select("doc_id", "start", "n_tokens", "ids_crc32")
+
+
+def exact_document_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every document, which of its exact copies stays."""
+    found = exact_duplicates(read(spark, sf_dir, "documents"))
+    return found.select("doc_id", F.col("keep_doc_id").alias("keep_id"), "group_size", "kept", F.col("text_digest").alias("text_sha256"))
