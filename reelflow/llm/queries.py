@@ -17,6 +17,7 @@ from reelflow.llm.licenses import license_matches, license_notices
 from reelflow.llm.mixing import mix
 from reelflow.llm.near_duplicates import ngram_jaccard_join
 from reelflow.llm.segmentation import decode_pieces, sample_segmentations
+from reelflow.llm.token_alignment import link_counts
 from reelflow.llm.token_counts import prefix_token_counts, token_count
 from reelflow.llm.token_files import read_token_files, with_checksums, write_token_files
 from reelflow.llm.top_k import exact_top_k
@@ -109,3 +110,8 @@ def exact_document_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For every document, which of its exact copies stays."""
     found = exact_duplicates(read(spark, sf_dir, "documents"))
     return found.select("doc_id", F.col("keep_doc_id").alias("keep_id"), "group_size", "kept", F.col("text_digest").alias("text_sha256"))
+
+
+def document_token_links(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every document, how its tokens of two tokenizers are linked, weighed over all documents."""
+    return link_counts(read(spark, sf_dir, "documents"), vocabulary_file("byte_bpe_50k.json"), vocabulary_file("piece_bpe_32k.model"))
