@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # A plain decimal number with an optional exponent: "237000000", "2.37E8", "-1.5", ".5".
-DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-ISO_DAY_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-YEAR_TEXT = r"^[0-9]{4}$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+ISO_DAY_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+YEAR_TEXT = r"^[0-9]{4}\z"
 INT_MIN, INT_MAX = -(2**31), 2**31 - 1
 
 
@@ -65,11 +65,19 @@ def json_array(c, element: T.StructType) -> Column:
     otherwise malformed cells, arrays with a null among the objects, text after the array,
     and bare objects give null.
     """
-    # As a field's value the array must be all of the cell; alone, text after it is ignored.
-    field = T.StructType([T.StructField("elements", T.ArrayType(element))])
-    parsed = F.from_json(F.concat(F.lit('{"elements":'), _col(c), F.lit("}")), field, {"allowSingleQuotes": "true"})
-    elements = parsed["elements"]
-    return F.when(trimmed(c).startswith("[") & ~F.exists(elements, lambda x: x.isNull()), elements)
+    # The cell is read as the first of two arrays.  Only if the second one, which marks the
+    # end, comes right after it is the cell a single array from start to end.
+    marked = T.StructType([*element.fields, T.StructField("_end", T.BooleanType())])
+    text = F.concat(F.lit("["), _col(c), F.lit(',[{"_end": true}]]'))
+    parsed = F.from_json(text, T.ArrayType(T.ArrayType(marked)), {"allowSingleQuotes": "true"})
+
+    def whole(arrays: Column) -> Column:
+        ended = F.get(F.get(arrays, F.lit(1)), F.lit(0))["_end"]
+        return (F.size(arrays) == 2) & ended & ~F.exists(F.get(arrays, F.lit(0)), lambda x: x.isNull())
+
+    # A filter over an array of one names the parsed cell, so that it is parsed once.
+    elements = F.get(F.get(F.filter(F.array(parsed), whole), F.lit(0)), F.lit(0))
+    return F.transform(elements, lambda x: F.struct(*[x[name].alias(name) for name in element.names]))
 
 
 def json_elements(c, element: T.StructType) -> Column:

@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from reelflow.specs import SCHEMAS
 
-_VERSION = re.compile(r"^v(\d{6})-(full|b(\d+))$")
+_VERSION = re.compile(r"^v(\d{6,})-(full|b(\d+))\Z")
 
 
 @dataclass(frozen=True)

@@ -59,6 +59,15 @@ def test_warehouse_hides_unfinished_versions(spark):
     assert wh.current("genres").seq == 3 and _rows(wh.read("genres")) == [("2", 2, "b")]
 
 
+def test_warehouse_versions_may_have_any_length(spark):
+    wh = _new_warehouse(spark)
+    spark.createDataFrame([("1", 1, "old")], SCHEMA).write.parquet(f"{wh.root}/genres/v999999-b1")
+    assert wh.write("genres", spark.createDataFrame([("2", 2, "new")], SCHEMA), batch=2).seq == 1_000_000
+    assert _rows(wh.read("genres")) == [("2", 2, "new")]
+    wh.write("genres", spark.createDataFrame([("3", 3, "newer")], SCHEMA), batch=3)
+    assert _rows(wh.read("genres")) == [("3", 3, "newer")]
+
+
 @pytest.fixture(scope="module")
 def small_feeds(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.001")

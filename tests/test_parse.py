@@ -30,8 +30,8 @@ def test_read_float_is_32_bit(spark):
 
 
 def test_read_date(spark):
-    vals = ["2009-12-10", "2009", "", "10/12/2009", "2019-02-30", "2009-12-10 08:00:00", None]
-    assert _one(spark, vals, read_date) == [dt.date(2009, 12, 10), dt.date(2009, 1, 1), None, None, None, None, None]
+    vals = ["2009-12-10", "2009", "", "10/12/2009", "2019-02-30", "2009-12-10 08:00:00", None, "2009\n", "2009-12-10\n"]
+    assert _one(spark, vals, read_date) == [dt.date(2009, 12, 10), dt.date(2009, 1, 1), None, None, None, None, None, None, None]
 
 
 def test_json_elements(spark):

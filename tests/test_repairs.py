@@ -43,7 +43,7 @@ def test_landing_a_file_again_replaces_all_it_held(spark):
     assert [r.id for r in landed.collect()] == ["4"] and short.count() == 0
 
 
-@pytest.mark.parametrize("cell, ids", [('[{"id":1}] junk', None), ('[{"id":1}, null]', None), ('[{"id":1}]', [1]), ("[]", []), ('{"id":1}', None)])
+@pytest.mark.parametrize("cell, ids", [('[{"id":1}] junk', None), ('[{"id":1}]} junk', None), ('[{"id":1}]] junk', None), ('[{"id":1}], "x": 1', None), ('[{"id":1}], [{"id":2}]', None), ('[{"id":1}, null]', None), ('[{"id":1}]', [1]), ("[]", []), ('{"id":1}', None)])
 def test_json_cells_follow_one_rule(spark, cell, ids):
     found = spark.createDataFrame([(cell,)], "c string").select(json_elements("c", GENRES.element).alias("e")).first().e
     assert (None if found is None else [x.id for x in found]) == ids

@@ -69,6 +69,6 @@ def test_every_movie_has_child_rows(feeds):
 
 def test_plan_prunes_scan_and_parses_once(feeds):
     plan = build_table("genres", *feeds)._jdf.queryExecution().executedPlan().toString()
-    assert "ReadSchema: struct<id:string,genres:string,batch_id:bigint" in plan or "genres" in plan
+    assert "ReadSchema: struct<id:string,genres:string,batch_id:bigint" in plan
     assert plan.count("from_json") == 1
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
