@@ -31,3 +31,17 @@ def latest_per_key(
         .where(F.col("_rank_in_key") == 1)
         .drop("_rank_in_key")
     )
+
+
+def newer_than(records: DataFrame, ledger: DataFrame, key: str) -> DataFrame:
+    """The records that were delivered later than what ``ledger`` has for their key, or not yet at all.
+
+    ``records`` holds each key once.  The ledger has the key and the delivery columns of
+    the record that each key's current rows come from.
+    """
+    def delivery():
+        return F.struct(*[F.col(c) for c in DELIVERY_ORDER])
+
+    known = ledger.select(F.col(key).alias("_key"), delivery().alias("_known"))
+    joined = records.join(known, records[key] == known["_key"], "left")
+    return joined.where(F.col("_known").isNull() | (delivery() > F.col("_known"))).select(*records.columns)

@@ -40,7 +40,8 @@ def key_changes(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> Da
     in the target."""
     keys = list(keys)
     sk = source.select(*keys).distinct()
-    tk = target.select(*keys).distinct().withColumn("_present", F.lit(True))
+    # Most target rows have other keys; they drop out before the rest is made distinct.
+    tk = target.select(*keys).join(sk, keys, "left_semi").distinct().withColumn("_present", F.lit(True))
     joined = sk.join(tk, keys, "left")
     return joined.agg(
         F.count(F.when(F.col("_present").isNull(), 1)).alias("new_keys"),

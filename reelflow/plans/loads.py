@@ -13,21 +13,33 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelflow.operators.upsert import key_changes, upsert
-from reelflow.plans.tables import build_table, state_after_batches
+from reelflow.plans.tables import latest_records, state_after_batches, table_of
 from reelflow.sources.warehouse import Warehouse
-from reelflow.specs import CHILDREN, CREDIT_TABLES, MERGE_KEYS, MOVIE_TABLES
+from reelflow.specs import CREDIT_TABLES, MERGE_KEYS, MOVIE_TABLES, feed_of
 
 LOAD_STATS_SCHEMA = "table_name string, rows bigint, new_keys bigint, replaced_keys bigint"
 
 
-def _feed_for(table: str, movie_feed: DataFrame | None, credit_feed: DataFrame | None) -> DataFrame:
-    if table == "movies" or CHILDREN[table].feed == "movies":
-        if movie_feed is None:
-            raise ValueError(f"{table} needs the movie feed")
-        return movie_feed
-    if credit_feed is None:
-        raise ValueError(f"{table} needs the credit feed")
-    return credit_feed
+class _Latest:
+    """Each feed's latest record per movie, found and written once for all of its tables."""
+
+    def __init__(self, warehouse: Warehouse, movie_feed: DataFrame | None, credit_feed: DataFrame | None, label: str, per_batch: bool = False):
+        self.warehouse, self.label, self.per_batch = warehouse, label, per_batch
+        self.feeds = {"movies": movie_feed, "credits": credit_feed}
+        self.staged: dict[str, DataFrame] = {}
+
+    def feed(self, table: str) -> DataFrame:
+        feed = self.feeds[feed_of(table)]
+        if feed is None:
+            raise ValueError(f"{table} needs the feed of {feed_of(table)}")
+        return feed
+
+    def table(self, table: str) -> DataFrame:
+        name = feed_of(table)
+        if name not in self.staged:
+            records = latest_records(self.feed(table), name, self.per_batch)
+            self.staged[name] = self.warehouse.stage(f"latest-{name}-{self.label}", records)
+        return table_of(table, self.staged[name], self.per_batch)
 
 
 def tables_of(movie_feed: DataFrame | None, credit_feed: DataFrame | None) -> tuple[str, ...]:
@@ -45,13 +57,12 @@ def refresh(spark: SparkSession, warehouse: Warehouse, movie_feed: DataFrame | N
     writes a new version with the same rows.
     """
     out = []
-    newest: dict[int, int | None] = {}
+    latest = _Latest(warehouse, movie_feed, credit_feed, "refresh")
+    newest: dict[str, int | None] = {}
     for t in tables or tables_of(movie_feed, credit_feed):
-        df = build_table(t, movie_feed, credit_feed)
-        feed = _feed_for(t, movie_feed, credit_feed)
-        if id(feed) not in newest:
-            newest[id(feed)] = feed.agg(F.max("batch_id")).first()[0]
-        v = warehouse.write(t, df, batch=newest[id(feed)])
+        if feed_of(t) not in newest:
+            newest[feed_of(t)] = latest.feed(t).agg(F.max("batch_id")).first()[0]
+        v = warehouse.write(t, latest.table(t), batch=newest[feed_of(t)])
         out.append((t, spark.read.parquet(v.path).count()))
     return spark.createDataFrame(out, "table_name string, rows bigint")
 
@@ -69,11 +80,12 @@ def load_batch(spark: SparkSession, warehouse: Warehouse, batch_rows_movies: Dat
     ``(table_name, rows, new_keys, replaced_keys)``.
     """
     out = []
+    latest = _Latest(warehouse, batch_rows_movies, batch_rows_credits, f"b{batch_id}")
     for t in tables or tables_of(batch_rows_movies, batch_rows_credits):
         loaded = warehouse.loaded_batch(t)
         if loaded is not None and loaded > batch_id:
             raise ValueError(f"{t} already holds batch {loaded}; cannot load older batch {batch_id}")
-        source = warehouse.stage(f"{t}-b{batch_id}", build_table(t, batch_rows_movies, batch_rows_credits))
+        source = warehouse.stage(f"{t}-b{batch_id}", latest.table(t))
         target = warehouse.read(t)
         keys = MERGE_KEYS[t]
         stats = key_changes(target, source, keys).first()
@@ -116,17 +128,17 @@ def backfill(spark: SparkSession, warehouse: Warehouse, movie_feed: DataFrame |
     the feed.
     """
     out: list[DataFrame] = []
+    in_range = F.col("batch_id").between(first_batch, last_batch)
+    chosen = [None if feed is None else feed.where(in_range) for feed in (movie_feed, credit_feed)]
+    latest = _Latest(warehouse, *chosen, f"b{first_batch}-{last_batch}", per_batch=True)
     for t in tables_of(movie_feed, credit_feed):
-        feed = _feed_for(t, movie_feed, credit_feed).where(
-            F.col("batch_id").between(first_batch, last_batch)
-        )
         loaded = warehouse.loaded_batch(t)
         if loaded == last_batch:  # finished by a run that stopped before the other tables
             continue
         if loaded is not None and loaded >= first_batch:
             raise ValueError(f"{t} already holds batch {loaded}; backfill must start after it")
         keys = list(MERGE_KEYS[t])
-        per_batch = build_table(t, feed, feed, per_batch=True)
+        per_batch = latest.table(t)
         current = warehouse.read(t).withColumn("batch_id", F.lit(first_batch - 1).cast("bigint"))
         if not report:
             warehouse.write(t, state_after_batches(current.unionByName(per_batch), t), batch=last_batch)
@@ -145,7 +157,7 @@ def backfill(spark: SparkSession, warehouse: Warehouse, movie_feed: DataFrame |
             )
         )
         by_batch = deltas.groupBy("batch_id").agg(F.sum("r").alias("delta"))
-        loaded_batches = feed.select("batch_id").distinct()
+        loaded_batches = latest.feed(t).select("batch_id").distinct()
         running = F.sum("delta").over(Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, 0))
         counts = (
             by_batch.join(loaded_batches, "batch_id", "full")

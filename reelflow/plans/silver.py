@@ -106,9 +106,9 @@ def describe_silver_schemas(spark, folder):
     return describe_tables(spark, refreshed_warehouse(spark, folder))
 
 
-def create_silver_tables(spark, folder):
-    """Replace the eight tables, here those of a full build, by empty ones with the declared columns."""
-    wh = refreshed_warehouse(spark, folder)
+def create_silver_tables(spark, folder, warehouse: Warehouse | None = None):
+    """Empty the eight tables, which keep their declared columns; by default those of a full build."""
+    wh = warehouse or refreshed_warehouse(spark, folder)
     for t in ALL_TABLES:
         wh.write(t, empty_like(spark, t))
     return describe_tables(spark, wh).drop("nullable")

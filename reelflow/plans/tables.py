@@ -16,19 +16,12 @@ from reelflow.operators.children import explode_child
 from reelflow.operators.survivors import latest_per_key
 from reelflow.specs import (
     CHILDREN,
-    DELIVERY_ORDER,
+    FEED_KEYS,
     MERGE_KEYS,
     MOVIES_SCHEMA,
-    ChildSpec,
+    feed_of,
 )
 
-MOVIE_TEXT_COLUMNS = (
-    "id", "title", "budget", "homepage", "original_language", "original_title", "overview",
-    "popularity", "release_date", "revenue", "runtime", "status", "tagline", "vote_average",
-    "vote_count",
-)
-
-
 def typed_movie_columns():
     """The movies table's columns computed from a movie_feed record's text."""
     return [
@@ -54,34 +47,37 @@ def _extra(per_batch: bool) -> list[str]:
     return ["batch_id"] if per_batch else []
 
 
-def build_movies(movie_feed: DataFrame, per_batch: bool = False) -> DataFrame:
-    """One typed row per movie id from its latest delivered record."""
-    extra = _extra(per_batch)
-    cols = list(dict.fromkeys([*MOVIE_TEXT_COLUMNS, *DELIVERY_ORDER]))
-    latest = latest_per_key(movie_feed.select(*cols), ["id", *extra])
-    return latest.select(*typed_movie_columns(), *extra)
+def latest_records(feed: DataFrame, name: str, per_batch: bool = False) -> DataFrame:
+    """Each movie's latest delivered record in a feed (``"movies"`` or ``"credits"``), untyped.
+
+    With ``per_batch`` each movie has its latest record of every batch.  All tables of the
+    feed can be derived from these records with :func:`table_of`.
+    """
+    return latest_per_key(feed, [FEED_KEYS[name], *_extra(per_batch)])
 
 
-def build_child(feed: DataFrame, spec: ChildSpec | str, per_batch: bool = False) -> DataFrame:
-    """Rows of a child table exploded from each movie's latest record."""
-    spec = CHILDREN[spec] if isinstance(spec, str) else spec
-    key = "id" if spec.feed == "movies" else "movie_id"
+def table_of(name: str, latest: DataFrame, per_batch: bool = False) -> DataFrame:
+    """A table's rows from records that hold each movie once (or once per batch)."""
     extra = _extra(per_batch)
+    if name == "movies":
+        return latest.select(*typed_movie_columns(), *extra)
+    spec = CHILDREN[name]
     carried = ["title"] if spec.carries_title else []
-    cols = list(dict.fromkeys([key, *carried, spec.json_column, *DELIVERY_ORDER]))
-    latest = latest_per_key(feed.select(*cols), [key, *extra])
-    if key != "movie_id":
-        latest = latest.withColumnRenamed(key, "movie_id")
-    return explode_child(latest, spec, ["movie_id", *carried, *extra])
+    records = latest.select(F.col(FEED_KEYS[spec.feed]).alias("movie_id"), *carried, spec.json_column, *extra)
+    return explode_child(records, spec, ["movie_id", *carried, *extra])
+
+
+def build_movies(movie_feed: DataFrame, per_batch: bool = False) -> DataFrame:
+    """One typed row per movie id from its latest delivered record."""
+    return table_of("movies", latest_records(movie_feed, "movies", per_batch), per_batch)
 
 
 def build_table(name: str, movie_feed: DataFrame | None, credit_feed: DataFrame | None,
                 per_batch: bool = False) -> DataFrame:
     """Any of the eight tables by name, from the feed it derives from."""
-    if name == "movies":
-        return build_movies(movie_feed, per_batch)
-    spec = CHILDREN[name]
-    return build_child(movie_feed if spec.feed == "movies" else credit_feed, spec, per_batch)
+    source = feed_of(name)
+    feed = movie_feed if source == "movies" else credit_feed
+    return table_of(name, latest_records(feed, source, per_batch), per_batch)
 
 
 def state_after_batches(per_batch_table: DataFrame, name: str) -> DataFrame:
@@ -110,10 +106,11 @@ def empty_like(spark, name: str) -> DataFrame:
 
 __all__ = [
     "MOVIES_SCHEMA",
-    "build_child",
     "build_movies",
     "build_table",
     "empty_like",
+    "latest_records",
     "state_after_batches",
+    "table_of",
     "typed_movie_columns",
 ]

@@ -117,5 +117,14 @@ MOVIE_TABLES = ("movies",) + tuple(s.name for s in MOVIE_CHILDREN)
 CREDIT_TABLES = tuple(s.name for s in CREDIT_CHILDREN)
 ALL_TABLES = MOVIE_TABLES + CREDIT_TABLES
 
+#: The column of each feed that names the movie.
+FEED_KEYS = {"movies": "id", "credits": "movie_id"}
+
+
+def feed_of(table: str) -> str:
+    """The feed that a table derives from: ``"movies"`` or ``"credits"``."""
+    return "movies" if table == "movies" else CHILDREN[table].feed
+
+
 SCHEMAS = {"movies": MOVIES_SCHEMA, **{n: s.schema for n, s in CHILDREN.items()}}
 MERGE_KEYS = {"movies": ("movie_id",), **{n: s.merge_key for n, s in CHILDREN.items()}}

@@ -21,20 +21,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reelflow.operators.survivors import latest_per_key
+from reelflow.operators.survivors import latest_per_key, newer_than
 from reelflow.operators.upsert import upsert
 from reelflow.plans.analytics import revenue_by_genre_of
-from reelflow.plans.tables import build_child, build_movies
+from reelflow.plans.tables import table_of
 from reelflow.sources.warehouse import Warehouse
-from reelflow.specs import CAST, CREW, DELIVERY_ORDER, GENRES
+from reelflow.specs import CAST, CREW, DELIVERY_ORDER
 
 LATEST = "_latest_records"
 
 
-def _order(prefix: str = ""):
-    return F.struct(*[F.col(f"{prefix}{c}") for c in DELIVERY_ORDER])
-
-
 def newer_records(warehouse: Warehouse, batch: DataFrame, key: str, epoch: int) -> DataFrame | None:
     """The micro-batch's records that are later than their movies' latest deliveries.
 
@@ -43,14 +39,7 @@ def newer_records(warehouse: Warehouse, batch: DataFrame, key: str, epoch: int)
     loaded = warehouse.loaded_batch(LATEST)
     if loaded is not None and loaded >= epoch:
         return None
-    incoming = latest_per_key(batch, [key])
-    current = warehouse.read(LATEST)
-    cur = current.select(F.col(key).alias("_k"), _order().alias("_cur"))
-    winners = (
-        incoming.join(cur, incoming[key] == cur["_k"], "left")
-        .where(F.col("_cur").isNull() | (_order() > F.col("_cur")))
-        .select(*incoming.columns)
-    )
+    winners = newer_than(latest_per_key(batch, [key]), warehouse.read(LATEST), key)
     return warehouse.stage(f"winners-{epoch}", winners)
 
 
@@ -93,7 +82,7 @@ def stream_movies(stream: DataFrame, warehouse: Warehouse, checkpoint: str) -> N
         if winners is None:
             return
         changed = winners.select(F.col("id").alias("movie_id")).distinct()
-        _replace_movies(warehouse, "movies", build_movies(winners), changed, epoch)
+        _replace_movies(warehouse, "movies", table_of("movies", winners), changed, epoch)
         remember(warehouse, winners, "id", epoch)
 
     _run(stream, checkpoint, handle)
@@ -109,7 +98,7 @@ def stream_credits(stream: DataFrame, warehouse: Warehouse, checkpoint: str) ->
             return
         changed = winners.select("movie_id").distinct()
         for spec in (CAST, CREW):
-            _replace_movies(warehouse, spec.name, build_child(winners, spec), changed, epoch)
+            _replace_movies(warehouse, spec.name, table_of(spec.name, winners), changed, epoch)
         remember(warehouse, winners, "movie_id", epoch)
 
     _run(stream, checkpoint, handle)
@@ -133,8 +122,8 @@ def stream_genre_revenue(stream: DataFrame, warehouse: Warehouse, checkpoint: st
         if winners is None:
             return
         changed = winners.select(F.col("id").alias("movie_id")).distinct()
-        _replace_movies(warehouse, "movies", build_movies(winners), changed, epoch)
-        _replace_movies(warehouse, "genres", build_child(winners, GENRES), changed, epoch)
+        _replace_movies(warehouse, "movies", table_of("movies", winners), changed, epoch)
+        _replace_movies(warehouse, "genres", table_of("genres", winners), changed, epoch)
         loaded = warehouse.loaded_batch("genre_revenue")
         if loaded is None or loaded < epoch:
             figures = revenue_by_genre_of(warehouse.read("movies"), warehouse.read("genres"))
