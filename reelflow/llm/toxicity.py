@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+from array import array
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -10,7 +12,7 @@ import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,10 +21,8 @@ from reelflow.llm.slices import map_texts
 
 #: Labelled rows that the chain learns from, at most; the ones with the lowest hashes.
 TRAINING_ROWS = 20_000
-#: Word features that each category may use.
-FEATURES = 2_000
-#: Chi-squared statistic from which a feature counts: among a million features without
-#: any bearing on a category, less than one reaches it.
+#: Chi-squared statistic from which a word feature is used: among a million features
+#: without any bearing on a category, less than one reaches it.
 TELLING = 28.0
 #: Parts into which training rows are dealt for out-of-fold predictions.
 FOLDS = 3
@@ -46,47 +46,62 @@ class Link:
     earlier: tuple[float, ...]
 
 
+class WordWeights(dict):
+    """Each word's place in a table that holds the sums of its features' weights, a column per link."""
+
+    MAX_WORDS = 300_000
+
+    def __init__(self, links: tuple[Link, ...]):
+        self.links, self.table = links, array("d")
+
+    def __missing__(self, word: str) -> int:
+        self.table.extend(sum(link.weights.get(f, 0.0) for f in word_features(word)) for link in self.links)
+        self[word] = len(self)
+        return self[word]
+
+    def total(self, words: set[str]) -> np.ndarray:
+        if len(self) > self.MAX_WORDS:
+            self.clear()
+            self.table = array("d")
+        places = list(map(self.__getitem__, words))
+        return np.frombuffer(self.table).reshape(-1, len(self.links))[places].sum(axis=0) if places else np.zeros(len(self.links))
+
+
 @dataclass(frozen=True)
 class ToxicityChain:
     """Categories in order; each sees the probabilities of those before it."""
 
     links: tuple[Link, ...]
 
-    def probabilities(self, docs: DataFrame, text: str = "text", keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
-        """Columns ``keep`` and ``<category>_probability`` for every document.
+    def chances(self, text: Column) -> Column:
+        """The probability of each category, as a struct with a field for each.
 
-        A null or empty text is scored as a text without words.  Rows are scored where
-        they are, whatever their keys.
+        A null or empty text is scored as a text without words.  Only the text goes to
+        Python; a row's other columns stay where they are.
         """
         links = self.links
+        fields = [link.category for link in links]
 
-        def make():
-            known: dict[str, np.ndarray | None] = {}
-
-            def weights(word: str) -> np.ndarray | None:
-                total = np.array([sum(link.weights.get(f, 0.0) for f in word_features(word)) for link in links])
-                return total if total.any() else None
-
-            def run(texts: list[str], _: pa.RecordBatch) -> list[pa.Array]:
+        @F.arrow_udf(T.StructType([T.StructField(name, T.DoubleType()) for name in fields]))
+        def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            known = WordWeights(links)
+            for texts in batches:
                 scores = np.tile([link.intercept for link in links], (len(texts), 1))
-                if len(known) > 500_000:
-                    known.clear()
                 for row, content in enumerate(texts):
-                    words = set(WORDS.findall(content.lower()))
-                    for word in words:
-                        if word not in known:
-                            known[word] = weights(word)
-                    scores[row] += sum(w for w in map(known.__getitem__, words) if w is not None)
+                    scores[row] += known.total(set(WORDS.findall((content.as_py() or "").lower())))
                 found = np.empty_like(scores)
                 for n, link in enumerate(links):
-                    score = scores[:, n] + found[:, :n] @ np.array(link.earlier)
-                    found[:, n] = 1 / (1 + np.exp(-np.clip(score, -500, 500)))
-                return [pa.array(found[:, n]) for n in range(len(links))]
+                    total = scores[:, n] + found[:, :n] @ np.array(link.earlier)
+                    found[:, n] = 1 / (1 + np.exp(-np.clip(total, -500, 500)))
+                yield pa.StructArray.from_arrays([pa.array(found[:, n]) for n in range(len(links))], fields)
 
-            return run
+        # A filter on the result would otherwise compute it once more for itself.
+        return score.asNondeterministic()(text)
 
-        added = T.StructType([T.StructField(f"{link.category}_probability", T.DoubleType()) for link in links])
-        return map_texts(docs, text, list(keep), added, make)
+    def probabilities(self, docs: DataFrame, text: str = "text", keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+        """Columns ``keep`` and ``<category>_probability`` for every document, whatever its key."""
+        scored = docs.select(*[docs[name] for name in keep], self.chances(docs[text]).alias("_chances"))
+        return scored.select(*keep, *[F.col("_chances")[link.category].alias(f"{link.category}_probability") for link in self.links])
 
 
 def fit_chain(docs: DataFrame, labels: DataFrame, categories: tuple[str, ...], key: str = "doc_id", text: str = "text") -> ToxicityChain:
@@ -156,8 +171,8 @@ def _telling_features(rows: DataFrame, categories: tuple[str, ...]) -> list[str]
             continue
         n, p, share = F.col(f"n_{c}"), F.col(f"p_{c}"), positive / total
         chi = F.pow(p - n * share, 2) / (n * share * (1 - share)) * total / (total - n + 1e-9)
-        best = counts.select("feature", chi.alias("chi")).where(F.col("chi") >= TELLING).orderBy(F.desc("chi"), "feature").limit(FEATURES)
-        found.update(row["feature"] for row in best.collect())
+        # They come from the training rows, whose number is limited.
+        found.update(row["feature"] for row in counts.where(chi >= TELLING).select("feature").collect())
     return sorted(found)
 
 
