@@ -16,7 +16,7 @@ from reelflow.llm.exact_duplicates import exact_duplicates
 from reelflow.llm.licenses import license_matches, license_notices
 from reelflow.llm.mixing import mix
 from reelflow.llm.near_duplicates import ngram_jaccard_join
-from reelflow.llm.segmentation import decode_pieces, sample_segmentations
+from reelflow.llm.segmentation import sample_segmentations
 from reelflow.llm.token_alignment import link_counts
 from reelflow.llm.token_counts import prefix_token_counts, token_count
 from reelflow.llm.token_files import read_token_files, with_checksums, write_token_files
@@ -80,10 +80,8 @@ def sampled_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def segmented(docs: DataFrame) -> DataFrame:
     """``doc_id``, the sampled ``piece_ids``, their number, and whether they decode to the text."""
-    model = vocabulary_file("piece_bpe_32k.model")
-    pieces = sample_segmentations(docs.withColumn("_hash", F.xxhash64(F.coalesce("text", F.lit("")))), model, keep=("_hash",))
-    restored = F.xxhash64(decode_pieces(F.col("piece_ids"), model)) == F.col("_hash")
-    return pieces.select("doc_id", "piece_ids", F.size("piece_ids").alias("n_pieces"), restored.alias("restored"))
+    pieces = sample_segmentations(docs, vocabulary_file("piece_bpe_32k.model"), check=True)
+    return pieces.select("doc_id", "piece_ids", F.size("piece_ids").alias("n_pieces"), "restored")
 
 
 def chat_examples(turns: DataFrame) -> DataFrame:

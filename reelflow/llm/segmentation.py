@@ -15,8 +15,8 @@ from pyspark.sql import types as T
 from reelflow.llm.pieces import SPACE, UNKNOWN, WORDS, lay_out, levels, lots, vocabulary
 from reelflow.llm.slices import map_texts
 
-#: Arcs of remembered words that a Python process holds; about 20 bytes each.
-MAX_ARCS = 6_000_000
+#: Arcs of remembered words that a Python process holds; about 40 bytes each with the words.
+MAX_ARCS = 2_500_000
 #: Rank at which a piece counts as no more likely than an unknown character.
 RARE = 1e6
 
@@ -165,7 +165,7 @@ def sampler(path: str, sharpness: float) -> Sampler:
 
 
 def sample_segmentations(
-    docs: DataFrame, model_path: str, key: str = "doc_id", text: str = "text", sharpness: float = 1.0, seed: int = 0, keep: tuple[str, ...] = ()
+    docs: DataFrame, model_path: str, key: str = "doc_id", text: str = "text", sharpness: float = 1.0, seed: int = 0, keep: tuple[str, ...] = (), check: bool = False
 ) -> DataFrame:
     """``key``, the columns ``keep``, and ``piece_ids``: a sampled segmentation of each text.
 
@@ -173,6 +173,9 @@ def sample_segmentations(
     batches, other rows or retried tasks.  Rows that repeat a key and a text get the same
     segmentation.  ``decode_pieces`` gives every text back unchanged.  A null or empty
     text has no pieces.  Input columns that are not named in ``keep`` are not returned.
+
+    With ``check`` the pieces are decoded where they are drawn, and ``restored`` tells
+    whether they gave the text back.
     """
 
     def make():
@@ -180,13 +183,19 @@ def sample_segmentations(
 
         def run(texts: list[str], part: pa.RecordBatch) -> list[pa.Array]:
             ids, bounds = draw.sample(texts, part.column(1).to_numpy(zero_copy_only=False).astype(np.uint64))
-            return [pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids))]
+            columns = [pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids))]
+            if check:
+                ends = bounds.tolist()
+                columns.append(pa.array([decoded(ids[a:b], model_path) == text for a, b, text in zip(ends, ends[1:], texts, strict=False)]))
+            return columns
 
         return run
 
     kept = [docs[key], *[docs[name] for name in keep]]
     seeded = docs.select(F.xxhash64(F.lit(seed), docs[key]).alias("_seed"), docs[text].alias("_text_to_cut"), *kept)
     added = T.StructType().add("piece_ids", T.ArrayType(T.IntegerType()))
+    if check:
+        added.add("restored", T.BooleanType())
     return map_texts(seeded, "_text_to_cut", ["_seed", key, *keep], added, make).drop("_seed")
 
 
@@ -195,12 +204,16 @@ def decode_pieces(piece_ids: Column, model_path: str) -> Column:
 
     @F.pandas_udf(T.StringType())
     def decode(column: pd.Series) -> pd.Series:
-        spelled = _spelling(model_path).__getitem__
-        return column.map(lambda ids: None if ids is None else b"".join(map(spelled, ids.tolist())).decode()[1:])
+        return column.map(lambda ids: None if ids is None else decoded(ids, model_path))
 
     return decode(piece_ids)
 
 
+def decoded(ids: np.ndarray, model_path: str) -> str:
+    """The text of piece ids, without the space that stands before every text."""
+    return b"".join(map(_spelling(model_path).__getitem__, ids.tolist())).decode()[1:]
+
+
 @lru_cache(maxsize=2)
 def _spelling(path: str) -> dict[int, bytes]:
     known = vocabulary(path)
