@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import warnings
 from functools import reduce
 from math import ceil
 from operator import or_
@@ -73,7 +74,7 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
     a table of its values and their ``due`` weight.  Weights are scaled to one dimension's
     targets after the other until they stay.  A cell that reaches its tokens is held
     there, and the others of its value make up for it.  Targets that no weights can meet
-    together are met as nearly as the last sweep does.
+    together are met as nearly as the last sweep does, with a warning.
     """
     checkpoint_root(cells.sparkSession)
     # Joins by a dimension of few values do not deal out the cells by them.
@@ -95,6 +96,8 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
         raked = raked.checkpoint()
         if (raked.agg(F.max(F.abs(F.col("weight") - F.col("_before")) / F.col("tokens"))).first()[0] or 0.0) < CHANGE:
             break
+    else:
+        warnings.warn(f"weights still change by more than {CHANGE:g} after {MAX_SWEEPS} sweeps: the targets may contradict each other", stacklevel=2)
     return raked.select(*cells.columns, "weight")
 
 
