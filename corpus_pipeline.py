@@ -19,14 +19,27 @@ Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the classifier chain does not find toxic."""
     chain = fit_chain(docs, queries.read(spark, sf_dir, "labels"), queries.CATEGORIES)
-    scored = chain.probabilities(docs, keep=tuple(docs.columns))
-    return scored.where(F.col("toxic_probability") < 0.5).select(*docs.columns)
+    return docs.where(chain.chances(docs["text"])["toxic"] < 0.5)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each class of near copies."""
-    dropped = ngram_jaccard_join(docs).where("NOT kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """One document of each class of near copies, and all others.
+
+    A document is known by its id and its text, so that different texts under one id, or
+    without one, are told apart.  Rows that repeat both are copies too.
+    """
+    row = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
+    found = staged(ngram_jaccard_join(docs.select(row.alias("row"), "text"), "row"), "copies")
+
+    def join(left: DataFrame, rows: DataFrame, how: str) -> DataFrame:
+        known = rows.select("row.*").distinct()
+        return left.join(known, left["doc_id"].eqNullSafe(known["doc_id"]) & (F.xxhash64(left["text"]) == known["text_hash"]), how)
+
+    left = join(docs, found.where("NOT kept"), "left_anti")
+    repeated = found.where("kept AND n_links > 0").groupBy("row").count().where("count > 1")
+    if repeated.isEmpty():
+        return left
+    return join(left, repeated, "left_anti").union(join(left, repeated, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
