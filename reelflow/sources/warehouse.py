@@ -16,6 +16,7 @@ hold them.  Paths are Hadoop URIs, so the same code runs on HDFS, S3 or a local
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -82,12 +83,14 @@ class Warehouse:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(v.path)
 
-    def write(self, table: str, df: DataFrame, batch: int | None = None) -> TableVersion:
+    def write(self, table: str, df: DataFrame, batch: int | None = None, partition_by: Sequence[str] = (),
+              rows_per_file: int = 0) -> TableVersion:
         """Write ``df`` as the table's next version and make it current on success.
 
         ``df`` may read from the table's current version: the new rows go to a fresh
         folder, so the input stays intact.  If the job fails, the partial folder has no
-        ``_SUCCESS`` and is never read; the next write takes a higher number.
+        ``_SUCCESS`` and is never read; the next write takes a higher number.  Files hold
+        one value of the columns ``partition_by`` and at most ``rows_per_file`` rows (0: any).
         """
         entries = self._entries(table)
         seq = (entries[-1][0] + 1) if entries else 1
@@ -95,7 +98,8 @@ class Warehouse:
         path = f"{self.root}/{table}/v{seq:06d}-{tag}"
         schema = self.schemas.get(table)
         out = df.select(*schema.fieldNames()) if schema is not None else df
-        out.write.mode("errorifexists").parquet(path)
+        writer = out.write.mode("errorifexists").option("maxRecordsPerFile", rows_per_file)
+        (writer.partitionBy(*partition_by) if partition_by else writer).parquet(path)
         return TableVersion(table, seq, path, batch)
 
     def stage(self, label: str, df: DataFrame) -> DataFrame:
