@@ -72,6 +72,8 @@ def predict_revenue_of(movies: DataFrame, genres: DataFrame) -> DataFrame:
     held_out = F.col("movie_id").try_cast("long") % 5 == 0
     train = labelled.where(~F.coalesce(held_out, F.lit(False)))
     test = labelled.where(F.coalesce(held_out, F.lit(False)))
+    if train.isEmpty():
+        return movies.sparkSession.createDataFrame([], "movie_id string, predicted_revenue double")
     model = Pipeline(stages=[
         VectorAssembler(inputCols=cols, outputCol="features"),
         RandomForestRegressor(featuresCol="features", labelCol="label", numTrees=100, maxDepth=6, seed=7),
@@ -94,6 +96,8 @@ def movie_kmeans_clusters_of(movies: DataFrame, genres: DataFrame, k: int = 8, s
     feats, cols = movie_features(movies, genres)
     feats = feats.withColumn("log_revenue", F.log1p(F.greatest(F.coalesce("revenue", F.lit(0.0)), F.lit(0.0))))
     cols = cols + ["log_revenue"]
+    if feats.isEmpty():
+        return movies.sparkSession.createDataFrame([], "movie_id string, cluster int, distance double")
     model = Pipeline(stages=[
         VectorAssembler(inputCols=cols, outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
@@ -117,11 +121,14 @@ def classify_genres_of(movies: DataFrame, genres: DataFrame, threshold: float =
     """One-vs-rest logistic regressions from overview and tagline TF-IDF to genres.
 
     Movies whose id is divisible by 5 are held out: they are not trained on and get
-    predictions, alongside their true genres, for evaluation.  Returns ``(movie_id,
+    predictions, alongside their true genres, for evaluation.  Without genres there are
+    no rows.  Returns ``(movie_id,
     genre, probability, predicted, actual)`` for every held-out movie and genre.
     """
     g = real_genres(genres)
     names = [r[0] for r in g.groupBy("genre").count().orderBy(F.desc("count"), "genre").collect()]
+    if not names:
+        return movies.sparkSession.createDataFrame([], "movie_id string, genre string, probability double, predicted boolean, actual boolean")
     text = F.concat_ws(" ", F.coalesce("overview", F.lit("")), F.coalesce("tagline", F.lit("")))
     docs = movies.select("movie_id", text.alias("text"))
     featurize = Pipeline(stages=[
@@ -165,8 +172,10 @@ def keyword_topics_of(keywords: DataFrame, k: int = 8, seed: int = 7) -> DataFra
     kw = keywords.where((F.col("id") != ID_SENTINEL) & F.col("name").isNotNull())
     docs = kw.groupBy("movie_id").agg(F.collect_list(F.col("id").cast("string")).alias("terms"))
     n_keywords = kw.select("id").distinct().count()
+    if not n_keywords:
+        return keywords.sparkSession.createDataFrame([], "movie_id string, topic int, weight double")
     model = Pipeline(stages=[
-        CountVectorizer(inputCol="terms", outputCol="features", vocabSize=max(n_keywords, 1)),
+        CountVectorizer(inputCol="terms", outputCol="features", vocabSize=n_keywords),
         LDA(k=k, maxIter=30, seed=seed, featuresCol="features", topicDistributionCol="mixture"),
     ]).fit(docs)
     mix = model.transform(docs).select("movie_id", F.posexplode(vector_to_array("mixture")).alias("topic", "weight"))
