@@ -141,8 +141,11 @@ def land_csv_files(spark: SparkSession, files: DataFrame, columns: Sequence[str]
         writer.partitionBy("batch_id").parquet(f"{path}/records")
         brought = names.distinct().select("source_file", F.lit(number).cast("bigint").alias("number"), F.lit(landing).alias("landing"))
         brought.write.mode("append").parquet(f"{path}/landings")
-    landed_back = read_landed(spark, bronze_path, columns)
-    quarantine_back = read_quarantine(spark, quarantine_path)
+    # Only the partitions of these files' batches are read back, however much has landed before.
+    first, last = files.agg(F.min("batch_id").cast("bigint"), F.max("batch_id").cast("bigint")).first()
+    here = F.col("batch_id").between(F.lit(first), F.lit(last)) | F.col("batch_id").isNull()
+    landed_back = read_landed(spark, bronze_path, columns).where(here)
+    quarantine_back = read_quarantine(spark, quarantine_path).where(here)
     return (
         landed_back.join(names, "source_file", "left_semi").select(*landed_back.columns),
         quarantine_back.join(names, "source_file", "left_semi").select(*quarantine_back.columns),
