@@ -1,4 +1,4 @@
-"""Upkeep of the written tables: late files, stale rows, and films listed twice.
+"""Upkeep of the written tables: late files, stale rows, films listed twice, and old versions.
 
 Batch loads go by batch and delete nothing.  These jobs repair what that leaves: they
 follow landing times, and they remove rows.
@@ -16,6 +16,7 @@ from reelflow.functions.parse import trimmed
 from reelflow.operators.differences import added_and_removed, row_counts
 from reelflow.operators.survivors import latest_per_key, newer_than
 from reelflow.plans.batches import prepared_warehouse
+from reelflow.plans.loads import backfill
 from reelflow.plans.silver import refreshed_warehouse
 from reelflow.plans.tables import build_table, table_of
 from reelflow.session import fresh_folder
@@ -173,3 +174,42 @@ def merge_films(warehouse: Warehouse) -> DataFrame:
 def merge_duplicate_movies(spark, folder):
     """Merge films listed twice in all eight tables, as built from the feeds."""
     return merge_films(refreshed_warehouse(spark, folder))
+
+
+# -- old versions ----------------------------------------------------------------------
+def load_keeping_versions(warehouse: Warehouse, movie_feed: DataFrame, credit_feed: DataFrame, first_batch: int, last_batch: int) -> dict[str, list[int]]:
+    """Load batches one at a time, so that each leaves a version of the tables it has rows for.
+
+    Returns the loaded batches by feed.
+    """
+    within = F.col("batch_id").between(first_batch, last_batch)
+    rows = {"movies": movie_feed, "credits": credit_feed}
+    loaded = {name: [row[0] for row in feed.where(within).select("batch_id").distinct().orderBy("batch_id").collect()] for name, feed in rows.items()}
+    for batch in sorted({batch for batches in loaded.values() for batch in batches}):
+        delivered = [feed if batch in loaded[name] else None for name, feed in rows.items()]
+        backfill(warehouse.spark, warehouse, *delivered, batch, batch, report=False)
+    return loaded
+
+
+def compact_table_versions(spark, folder, first_batch: int | None = None, last_batch: int | None = None, days: int = 7):
+    """Load batch by batch, then remove the table versions that are over ``days`` older than the last batch.
+
+    By default the loads cover the last two weeks of batches, on top of all earlier ones.
+    Returns ``(table_name, batch_id, is_current, removed, rows)`` for the version that each
+    load left, with the rows that can still be read.
+    """
+    movie_feed, credit_feed = feeds.movie_feed(spark, folder), feeds.credit_feed(spark, folder)
+    if last_batch is None:
+        last_batch = movie_feed.select("batch_id").union(credit_feed.select("batch_id")).agg(F.max("batch_id")).first()[0] or 0
+    first_batch = last_batch - 13 if first_batch is None else first_batch
+    warehouse = prepared_warehouse(spark, movie_feed, credit_feed, first_batch - 1, "versions")
+    loaded = load_keeping_versions(warehouse, movie_feed, credit_feed, first_batch, last_batch)
+    result = []
+    for name, tables in FEED_TABLES.items():
+        for table in tables:
+            warehouse.remove_versions(table, last_batch - days)
+            kept = {version.batch: version for version in warehouse.versions(table)}
+            rows = {batch: spark.read.parquet(version.path).count() for batch, version in kept.items()}
+            current = warehouse.loaded_batch(table)
+            result += [(table, batch, batch == current, batch not in kept, rows.get(batch)) for batch in loaded[name]]
+    return spark.createDataFrame(result, "table_name string, batch_id bigint, is_current boolean, removed boolean, rows bigint")

@@ -10,7 +10,7 @@ from a full rebuild (``full``), which lets an interrupted load resume without ap
 batch twice.
 
 One writer per table is assumed; old versions are left in place for readers that still
-hold them.  Paths are Hadoop URIs, so the same code runs on HDFS, S3 or a local disk.
+hold them, until :meth:`Warehouse.remove_versions` is called.  Paths are Hadoop URIs, so the same code runs on HDFS, S3 or a local disk.
 """
 
 from __future__ import annotations
@@ -45,6 +45,7 @@ class Warehouse:
         jvm = spark.sparkContext._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._fs = self._Path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        self._written: dict[str, list[TableVersion]] = {}  # by this object, and not removed since
 
     # -- listing -------------------------------------------------------------------
     def _entries(self, table: str) -> list[tuple[int, str, int | None, bool]]:
@@ -62,13 +63,13 @@ class Warehouse:
             out.append((int(m.group(1)), path, int(m.group(3)) if m.group(3) else None, done))
         return sorted(out)
 
+    def versions(self, table: str) -> list[TableVersion]:
+        """The complete versions of a table, oldest first."""
+        return [TableVersion(table, seq, path, batch) for seq, path, batch, done in self._entries(table) if done]
+
     def current(self, table: str) -> TableVersion | None:
         """The newest complete version of a table, or None when it has none."""
-        done = [e for e in self._entries(table) if e[3]]
-        if not done:
-            return None
-        seq, path, batch, _ = done[-1]
-        return TableVersion(table, seq, path, batch)
+        return next(reversed(self.versions(table)), None)
 
     def loaded_batch(self, table: str) -> int | None:
         v = self.current(table)
@@ -100,7 +101,25 @@ class Warehouse:
         out = df.select(*schema.fieldNames()) if schema is not None else df
         writer = out.write.mode("errorifexists").option("maxRecordsPerFile", rows_per_file)
         (writer.partitionBy(*partition_by) if partition_by else writer).parquet(path)
-        return TableVersion(table, seq, path, batch)
+        version = TableVersion(table, seq, path, batch)
+        self._written.setdefault(table, []).append(version)
+        return version
+
+    def remove_versions(self, table: str, before_batch: int) -> list[TableVersion]:
+        """Delete superseded versions that hold a batch before ``before_batch``; returns them.
+
+        Only versions that this object wrote are deleted, those of other runs never.  The
+        current version stays, however old it is.  A version stops being complete before
+        its files go, so nobody takes a half-deleted one for the table, and a removal
+        that stopped part-way is finished by the next.
+        """
+        current = self.current(table)
+        old = [v for v in self._written.get(table, []) if v != current and v.batch is not None and v.batch < before_batch]
+        for version in old:
+            self._fs.delete(self._Path(f"{version.path}/_SUCCESS"), False)
+            self._fs.delete(self._Path(version.path), True)
+            self._written[table].remove(version)
+        return old
 
     def stage(self, label: str, df: DataFrame) -> DataFrame:
         """Write an intermediate result once and read it back, cutting its lineage.
