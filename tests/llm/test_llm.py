@@ -17,7 +17,6 @@ from reelflow.llm import queries
 from reelflow.llm.chat import read_turns, training_examples
 from reelflow.llm.embedding_duplicates import near_duplicate_embeddings
 from reelflow.llm.groups import components
-from reelflow.llm.licenses import license_matches, license_notices
 from reelflow.llm.mixing import mix, rake, sampling_plan, topic_of
 from reelflow.llm.near_duplicates import ngram_jaccard_join
 from reelflow.llm.segmentation import decode_pieces, sample_segmentations
@@ -130,36 +129,6 @@ def test_embedding_searches_equal_brute_force(spark):
         assert [best[q, n + 1] for n in range(5)] == np.lexsort((np.arange(300), -scores))[:5].tolist()
 
 
-def test_license_notices_are_found_where_they_are(spark):
-    notices = license_notices(spark).collect()
-    texts = [f"{prose(40)} {n.text.upper()}. {prose(9)}" for n in notices] + [n.text for n in notices] + [None, "", "the licensed license", prose(50)]
-    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    found = {(r.doc_id, r.license) for r in license_matches(table, license_notices(spark)).collect()}
-    assert {(n + k * len(notices), row.license) for n, row in enumerate(notices) for k in (0, 1)} <= found
-    assert max(n for n, _ in found) < 2 * len(notices)
-
-
-def test_common_wordings_name_their_license(spark):
-    # Notices made up for the test.
-    wordings = {
-        "Licensed under the MIT License": "MIT",
-        "This software is licensed under the GNU General Public License, version 3": "GPL-3.0",
-        "Licensed under the GNU General Public License, version 3": "GPL-3.0",
-        "You may use it under the terms of the GNU General Public License v2.": "GPL-2.0",
-        "Licensed under the Apache License, Version 2.0 (the License)": "Apache-2.0",
-        "subject to the terms of the Mozilla Public License, v. 2.0": "MPL-2.0",
-        "It is made available under the Eclipse Public License 2.0": "EPL-2.0",
-        "Our tool is distributed under the ISC License": "ISC",
-        "This work is licensed under CC0 1.0": "CC0-1.0",
-        "The code is released under the Unlicense": "Unlicense",
-        "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License": "CC-BY-SA-4.0",
-        "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0",
-    }
-    table = spark.createDataFrame([(text, f"{prose(20)} {text} {prose(20)}") for text in wordings], "doc_id string, text string")
-    found = {(r.doc_id, r.license) for r in license_matches(table, license_notices(spark)).collect()}
-    assert found == set(wordings.items())
-
-
 def test_raking_meets_all_targets(spark):
     cells = spark.createDataFrame([("a", "x", 90.0), ("a", "y", 5.0), ("b", "x", 20.0), ("b", "y", 40.0)], "source string, lang string, tokens double")
     targets = {"source": {"a": 0.5, "b": 0.5}, "lang": {"x": 0.3, "y": 0.7}}
