@@ -9,10 +9,11 @@ each partition to the top rows before the exchange.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelflow.functions.text import name_key
+from reelflow.operators.medians import group_medians
 from reelflow.plans.silver import built_tables
 from reelflow.specs import CODE_SENTINEL, ID_SENTINEL
 
@@ -68,13 +69,16 @@ def name_matches(col: str, name: str):
 
 
 # -- revenue -------------------------------------------------------------------------
+def _with_medians(figures: DataFrame, rows: DataFrame, value: Column, name: str) -> DataFrame:
+    """Add each genre's median; a genre without a name is one, too."""
+    medians = group_medians(rows.withColumnRenamed("genre", "_genre"), "_genre", value, name)
+    return figures.join(medians, F.col("genre").eqNullSafe(F.col("_genre")), "left").drop("_genre")
+
+
 def revenue_by_genre_of(movies: DataFrame, genres: DataFrame) -> DataFrame:
     g = real_genres(genres).join(movies.select("movie_id", "revenue"), "movie_id")
-    return g.groupBy("genre").agg(
-        F.count(F.lit(1)).alias("n_movies"),
-        *_revenue_figures(),
-        F.median("revenue").alias("median_revenue"),
-    )
+    figures = g.groupBy("genre").agg(F.count(F.lit(1)).alias("n_movies"), *_revenue_figures())
+    return _with_medians(figures, g, F.col("revenue"), "median_revenue")
 
 
 def revenue_by_genre(spark, folder):
@@ -137,11 +141,11 @@ def revenue_by_spoken_language(spark, folder):
 def budget_return_by_genre_of(movies, genres):
     m = movies.where((F.col("budget") > 0) & (F.col("revenue") > 0)).select("movie_id", "budget", "revenue")
     g = real_genres(genres).join(m, "movie_id")
-    return g.groupBy("genre").agg(
-        F.count(F.lit(1)).alias("n_movies"),
-        F.median(F.col("revenue") / F.col("budget")).alias("median_roi"),
-        F.sum(F.col("revenue") - F.col("budget")).alias("total_profit"),
+    figures = g.groupBy("genre").agg(
+        F.count(F.lit(1)).alias("n_movies"), F.sum(F.col("revenue") - F.col("budget")).alias("total_profit")
     )
+    figures = _with_medians(figures, g, F.col("revenue") / F.col("budget"), "median_roi")
+    return figures.select("genre", "n_movies", "median_roi", "total_profit")
 
 
 def budget_return_by_genre(spark, folder):
