@@ -1,7 +1,8 @@
 """Name keys: the form in which two spellings of a name or title count as equal.
 
-Spark has no Unicode normalization function, so the key is computed in an Arrow-batched
-pandas UDF; it is a short per-value helper and runs inside the tasks of the job.
+Spark has no Unicode normalization function, so the key of a name with letters beyond
+ASCII is computed in an Arrow-batched pandas UDF, a short per-value helper.  All other
+keys are built-in expressions.
 """
 
 from __future__ import annotations
@@ -33,5 +34,8 @@ def _name_key(names: pd.Series) -> pd.Series:
 
 
 def name_key(c) -> Column:
-    """Column form of :func:`normalize_name`."""
-    return _name_key(F.col(c) if isinstance(c, str) else c)
+    """Column form of :func:`normalize_name`; only names beyond ASCII are sent to Python."""
+    name = F.col(c) if isinstance(c, str) else c
+    plain = name.rlike(r"\A\p{ASCII}*\z")
+    key = F.trim(F.lower(F.regexp_replace(name, r"[\s\x1c-\x1f]+", " ")))
+    return F.when(plain, key).otherwise(_name_key(F.when(~plain, name)))
