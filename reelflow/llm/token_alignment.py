@@ -230,7 +230,7 @@ COUNTS = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
 
 def _blocks(known: Aligner, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows of ``BLOCK_ROWS`` for batches of texts and keys."""
-    block = _Block(known, TaskContext.get().partitionId() << 32)
+    number, block = TaskContext.get().partitionId() << 32, None
 
     def rows(n: int, keys: pa.Array, **columns: pa.Array) -> pa.RecordBatch:
         filled = [columns[name] if name in columns else pa.nulls(n, kind) for name, kind in BLOCK_ROWS.items()]
@@ -257,16 +257,17 @@ def _blocks(known: Aligner, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
             part = slice(start, start + 10_000)
             yield rows(len(distinct[part]), pa.nulls(len(distinct[part]), key_type), link=pa.array(distinct[part]), uses=pa.array(uses[part]))
 
-    batch = None
     for batch in batches:
         for part, texts in text_slices(batch, 0):
-            if known.full or block.n_words > BLOCK_WORDS:
+            if block and (known.full or block.n_words > BLOCK_WORDS):
                 yield from finished(batch.column(1).type)
+                number, block = number + 1, None
+            if block is None:  # words remembered from an earlier task may fill the memory already
                 if known.full:
                     known.forget()
-                block = _Block(known, block.number + 1)
+                block = _Block(known, number)
             yield documents(part, texts)
-    if batch is not None:
+    if block:
         yield from finished(batch.column(1).type)
 
 

@@ -6,7 +6,9 @@ import hashlib
 import os
 import random
 from collections import Counter
+from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 
 from reelflow.llm import token_alignment
@@ -76,6 +78,17 @@ def test_links_are_counted_over_all_documents(spark, expected, limits, monkeypat
         assert (row.count_sum, row.groups_sha256) == (sum(counts[link] for link in links), digest)
 
 
+def test_every_block_has_documents_when_an_earlier_task_filled_the_memory(monkeypatch):
+    known, task = Aligner(*PATHS), SimpleNamespace(partitionId=lambda: 0)
+    known.words(["words of an earlier task"])
+    monkeypatch.setattr(token_alignment, "TaskContext", SimpleNamespace(get=lambda: task))
+    monkeypatch.setattr(token_alignment, "MEMORY_CHARS", 5)
+    batches = [pa.record_batch({"_text": texts, "_key": keys}) for texts, keys in ((["some text"], [1]), (["more text"], [2]))]
+    rows = pa.Table.from_batches(token_alignment._blocks(known, iter(batches))).to_pylist()
+    documents = {row["_block"]: row["_key"] for row in rows if row["_key"] is not None}
+    assert {row["_block"] for row in rows} == set(documents) and list(documents.values()) == [1, 2]
+
+
 def test_empty_table(spark):
     assert link_counts(frame(spark).limit(0), *PATHS).count() == 0 == aligned_tokens(frame(spark).limit(0), *PATHS).count()
 
