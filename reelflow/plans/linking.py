@@ -10,7 +10,7 @@ from reelflow.functions.text import name_key
 from reelflow.operators.survivors import latest_per_key
 from reelflow.plans.analytics import _tables, most_frequent, real_genres
 from reelflow.plans.tables import build_movies
-from reelflow.session import fresh_folder
+from reelflow.session import fresh_folder, written
 from reelflow.sources.feeds import credit_feed, movie_feed
 from reelflow.specs import CAST, CREW, DELIVERY_ORDER
 
@@ -129,7 +129,7 @@ def movie_detail_view(spark, folder):
 def person_directory_of(cast, crew) -> DataFrame:
     c = cast.where(F.col("id").isNotNull()).select(F.col("id").alias("person_id"), "name", "gender", "movie_id", F.lit(1).alias("is_cast"))
     k = crew.where(F.col("id").isNotNull()).select(F.col("id").alias("person_id"), "name", "gender", "movie_id", F.lit(0).alias("is_cast"))
-    rows = c.unionByName(k)
+    rows = written(c.unionByName(k), "person-credits")
     counts = rows.groupBy("person_id").agg(
         F.sum("is_cast").cast("bigint").alias("n_cast_credits"),
         F.sum(1 - F.col("is_cast")).cast("bigint").alias("n_crew_credits"),
