@@ -3,6 +3,7 @@
 import pytest
 
 from reelflow.operators.children import explode_child
+from reelflow.operators.graph import pagerank
 from reelflow.plans import analytics, linking
 from reelflow.specs import CAST
 
@@ -28,3 +29,9 @@ def test_credits_are_parsed_once_for_all_figures_of_a_person(spark, query):
     found = analytics.career_span_by_person_of(cast, crew, movies) if query == "career" else linking.person_directory_of(cast, crew)
     assert found.count() == 1
     assert all("person-credits" in file for file in found.inputFiles())
+
+
+def test_pagerank_of_a_star_takes_few_steps(spark):
+    star = spark.createDataFrame([(p, m) for m in (1, 2, 3) for p in (0, m)], "person_id int, movie_id int")
+    score = {r.person_id: r.score for r in pagerank(star, max_iter=5).collect()}
+    assert score[0] == pytest.approx(0.8875 / 1.85) and sum(score.values()) == pytest.approx(1)
