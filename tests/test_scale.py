@@ -5,6 +5,7 @@ import pytest
 from reelflow.operators.children import explode_child
 from reelflow.operators.graph import pagerank
 from reelflow.plans import analytics, linking
+from reelflow.plans.approx import near_duplicate_pairs
 from reelflow.specs import CAST
 
 CREDITS = "cast_id int, character string, credit_id string, gender int, id int, name string, movie_id string, title string"
@@ -31,6 +32,14 @@ def test_credits_are_parsed_once_for_all_figures_of_a_person(spark, query):
     assert all("person-credits" in file for file in found.inputFiles())
 
 
+def test_unlike_sets_are_dropped_where_they_meet(spark):
+    sets = [("1", [*"abcdefghij"]), ("2", [*"jihgfedcba"]), ("3", [*"abcdefghi"]), ("4", [*"abcdevwxyz"]), ("5", [*"abcdefghij"])]
+    pairs = near_duplicate_pairs(spark.createDataFrame(sets, "movie_id string, words array<string>"), 0.8)
+    assert "bit_count" in plan_of(pairs)
+    found = {(r.movie_a, r.movie_b): r.jaccard for r in pairs.collect()}
+    assert found == {("1", "2"): 1.0, ("1", "5"): 1.0, ("2", "5"): 1.0, ("1", "3"): 0.9, ("2", "3"): 0.9, ("3", "5"): 0.9}
+
+
 def test_pagerank_of_a_star_takes_few_steps(spark):
     star = spark.createDataFrame([(p, m) for m in (1, 2, 3) for p in (0, m)], "person_id int, movie_id int")
     score = {r.person_id: r.score for r in pagerank(star, max_iter=5).collect()}
