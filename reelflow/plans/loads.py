@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from reelflow.operators.upsert import key_changes, upsert
 from reelflow.plans.tables import latest_records, state_after_batches, table_of
 from reelflow.sources.warehouse import Warehouse
-from reelflow.specs import CREDIT_TABLES, MERGE_KEYS, MOVIE_TABLES, feed_of
+from reelflow.specs import CREDIT_TABLES, FEED_KEYS, MERGE_KEYS, MOVIE_TABLES, feed_of
 
 LOAD_STATS_SCHEMA = "table_name string, rows bigint, new_keys bigint, replaced_keys bigint"
 
@@ -27,6 +27,7 @@ class _Latest:
         self.warehouse, self.label, self.per_batch = warehouse, label, per_batch
         self.feeds = {"movies": movie_feed, "credits": credit_feed}
         self.staged: dict[str, DataFrame] = {}
+        self.ids: dict[str, DataFrame] = {}
 
     def feed(self, table: str) -> DataFrame:
         feed = self.feeds[feed_of(table)]
@@ -41,6 +42,16 @@ class _Latest:
             self.staged[name] = self.warehouse.stage(f"latest-{name}-{self.label}", records)
         return table_of(table, self.staged[name], self.per_batch)
 
+    def movies(self, table: str) -> DataFrame:
+        """The ids of all movies with records.  As a file of their own they are small enough
+        to be sent to every task, which spares shuffling the tables that they are looked up in."""
+        name = feed_of(table)
+        if name not in self.ids:
+            self.table(table)
+            ids = self.staged[name].select(F.col(FEED_KEYS[name]).alias("movie_id")).distinct()
+            self.ids[name] = self.warehouse.stage(f"movies-{name}-{self.label}", ids)
+        return self.ids[name]
+
 
 def tables_of(movie_feed: DataFrame | None, credit_feed: DataFrame | None) -> tuple[str, ...]:
     return (MOVIE_TABLES if movie_feed is not None else ()) + (
@@ -141,7 +152,14 @@ def backfill(spark: SparkSession, warehouse: Warehouse, movie_feed: DataFrame |
         per_batch = latest.table(t)
         current = warehouse.read(t).withColumn("batch_id", F.lit(first_batch - 1).cast("bigint"))
         if not report:
-            warehouse.write(t, state_after_batches(current.unionByName(per_batch), t), batch=last_batch)
+            if loaded is None:
+                state = state_after_batches(per_batch, t)
+            else:  # rows of movies without a new record stay as they are
+                movies = latest.movies(t)
+                touched = current.join(movies, "movie_id", "left_semi")
+                kept = current.join(movies, "movie_id", "left_anti").drop("batch_id")
+                state = kept.unionByName(state_after_batches(touched.unionByName(per_batch), t))
+            warehouse.write(t, state, batch=last_batch)
             continue
         combined = warehouse.stage(f"{t}-b{first_batch}-{last_batch}", current.unionByName(per_batch))
         warehouse.write(t, state_after_batches(combined, t), batch=last_batch)
