@@ -43,6 +43,14 @@ def newer_records(warehouse: Warehouse, batch: DataFrame, key: str, epoch: int)
     return warehouse.stage(f"winners-{epoch}", winners)
 
 
+def changed_movies(warehouse: Warehouse, winners: DataFrame, key: str, epoch: int) -> DataFrame:
+    """The ids of the movies with a newer record, as a small file of their own.
+
+    Spark sends it to every task instead of shuffling the tables that it is looked up in.
+    """
+    return warehouse.stage(f"changed-{epoch}", winners.select(F.col(key).alias("movie_id")))
+
+
 def remember(warehouse: Warehouse, winners: DataFrame, key: str, epoch: int) -> None:
     """Record the deliveries that a micro-batch brought, once every table has them."""
     current = warehouse.read(LATEST)
@@ -81,7 +89,7 @@ def stream_movies(stream: DataFrame, warehouse: Warehouse, checkpoint: str) -> N
         winners = newer_records(warehouse, batch, "id", epoch)
         if winners is None:
             return
-        changed = winners.select(F.col("id").alias("movie_id")).distinct()
+        changed = changed_movies(warehouse, winners, "id", epoch)
         _replace_movies(warehouse, "movies", table_of("movies", winners), changed, epoch)
         remember(warehouse, winners, "id", epoch)
 
@@ -96,7 +104,7 @@ def stream_credits(stream: DataFrame, warehouse: Warehouse, checkpoint: str) ->
         winners = newer_records(warehouse, batch, "movie_id", epoch)
         if winners is None:
             return
-        changed = winners.select("movie_id").distinct()
+        changed = changed_movies(warehouse, winners, "movie_id", epoch)
         for spec in (CAST, CREW):
             _replace_movies(warehouse, spec.name, table_of(spec.name, winners), changed, epoch)
         remember(warehouse, winners, "movie_id", epoch)
@@ -121,7 +129,7 @@ def stream_genre_revenue(stream: DataFrame, warehouse: Warehouse, checkpoint: st
         winners = newer_records(warehouse, batch, "id", epoch)
         if winners is None:
             return
-        changed = winners.select(F.col("id").alias("movie_id")).distinct()
+        changed = changed_movies(warehouse, winners, "id", epoch)
         _replace_movies(warehouse, "movies", table_of("movies", winners), changed, epoch)
         _replace_movies(warehouse, "genres", table_of("genres", winners), changed, epoch)
         loaded = warehouse.loaded_batch("genre_revenue")
