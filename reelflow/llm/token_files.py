@@ -13,12 +13,14 @@ committed output when tasks are retried.
 from __future__ import annotations
 
 import os
+import string
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,15 +32,18 @@ ESCAPE = 0
 #: Ids in a word, by selector (escape first), and bits of each.
 COUNTS = np.array([1, 60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1])
 BITS = np.array([64, 1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 30, 60])
+#: Characters encoded at once: the more there are, the more often a word is met again among them.
+ENCODED_CHARS = 4_000_000
+#: Bytes of packed words decoded at once.
+DECODED_BYTES = 2_000_000
 
 
 def _widths(ids: np.ndarray) -> np.ndarray:
     """Bits that each id takes: the narrowest width there is a selector for."""
-    width = np.full(len(ids), BITS[-1], np.uint8)
-    for bits in BITS[-2:ESCAPE:-1]:
-        width[ids < 1 << int(bits)] = bits
-    width[ids >> np.uint64(60) > 0] = BITS[ESCAPE]
-    return width
+    level = np.zeros(len(ids), np.uint8)
+    for bits in BITS[ESCAPE + 1 :]:
+        level += ids >= 1 << int(bits)
+    return np.roll(BITS, -1).astype(np.uint8)[level]
 
 
 def _selectors(width: np.ndarray) -> np.ndarray:
@@ -70,7 +75,7 @@ def pack(ids: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     spaced, width = np.insert(ids.astype(np.uint64), gaps, 0), np.insert(_widths(ids), gaps, 255)
     selector = _selectors(width)
     selector[gaps + np.arange(len(gaps))] = ESCAPE
-    starts, steps, at = [], COUNTS[selector].tolist(), 0
+    starts, steps, at = [], COUNTS.astype(np.uint8)[selector].tobytes(), 0
     while at < len(steps):
         starts.append(at)
         at += steps[at]
@@ -78,10 +83,10 @@ def pack(ids: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     first = first[width[first] != 255]
     chosen = selector[first]
     n_words = np.where(chosen == ESCAPE, 2, 1)
-    at_word = np.cumsum(n_words) - n_words
-    words = np.zeros(n_words.sum(), np.uint64)
+    at_word = np.cumsum(np.concatenate([[0], n_words]))
+    words = np.zeros(at_word[-1], np.uint64)
     for s in np.unique(chosen).tolist():
-        here, target = first[chosen == s], at_word[chosen == s]
+        here, target = first[chosen == s], at_word[:-1][chosen == s]
         if s == ESCAPE:
             words[target + 1] = spaced[here]
             continue
@@ -89,8 +94,7 @@ def pack(ids: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray,
         for k in range(COUNTS[s]):
             packed |= spaced[here + k] << np.uint64(k * BITS[s])
         words[target] = packed
-    block_of_word = np.searchsorted(gaps + np.arange(len(gaps)), first)
-    per_block = np.bincount(block_of_word, n_words, len(gaps)).astype(np.int64)
+    per_block = np.diff(at_word[np.searchsorted(first, gaps + np.arange(len(gaps)))], prepend=0)
     return words, np.bincount(block_doc, per_block, len(lengths)).astype(np.int64), per_block
 
 
@@ -114,39 +118,89 @@ def unpack(words: np.ndarray) -> np.ndarray:
     return ids
 
 
-class WordEncoder(dict):
-    """Token ids of words, from a tokenizer that drops white space, remembered up to a limit."""
+class WordEncoder:
+    """Token ids of texts, put together from those of their words.
+
+    For tokenizers that drop white space and set words apart from punctuation.  The
+    tokenizer encodes each word once; words are remembered up to a limit.
+    """
 
     MAX_WORDS = 1_000_000
+    #: Words that the tokenizer gets as one text.
+    LOT = 100
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the task's other core belongs to another task
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
+        self.words: dict[str, bytes] = {}
         self.tokenizer = Tokenizer.from_file(path)
-        alone, apart = (self.tokenizer.encode(x, add_special_tokens=False).ids for x in ("a\nb c", "a"))
-        if alone[:1] != apart or len(alone) != 3:
+        whole, *parts = (self.tokenizer.encode(x, add_special_tokens=False).ids for x in ("a.\nb c", "a", ".", "b", "c"))
+        if whole != sum(parts, []):
             raise ValueError(f"{path}: this tokenizer does not encode words one by one")
-
-    def __missing__(self, word: str) -> bytes:
-        """A full stop or comma after a letter is a token of its own."""
-        return self[word[:-1]] + self[word[-1]]
-
-    def _core(self, word: str) -> str:
-        if len(word) > 1 and word[-1] in ".," and word[-2].isalpha() and (word[-2].isascii() or word[-2].islower()):
-            return word[:-1]
-        return word
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text as little-endian 32-bit integers."""
-        split = [text.replace("\n", " ").split(" ") for text in texts]
-        if len(self) > self.MAX_WORDS:
-            self.clear()
-        unseen = {self._core(word) for word in {".", ","}.union(*split) if word not in self}
-        new = [word for word in unseen if word not in self]
-        for word, encoding in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self[word] = np.array(encoding.ids, "<u4").tobytes()
-        return [b"".join(map(self.__getitem__, words)) for words in split]
+        small, large = (self.tokenizer.encode(x, add_special_tokens=False).ids for x in ("a quiz", "A QuiZ"))
+        self._fold = str.lower if small == large else str
+        # Whether an id ends a word, if the vocabulary tells.
+        vocabulary = self.tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        if suffix and all(character + suffix in vocabulary for character in pre_tokenizers.ByteLevel.alphabet()):
+            self._ends_word[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
+
+    def _letters(self, word: str) -> str:
+        """The word without the punctuation after its letters, which shares no token with them.
+
+        Capitals beyond ASCII may turn into a letter and a mark, which joins the punctuation.
+        """
+        letters = word.rstrip(string.punctuation)
+        if not letters.isalpha():
+            return word
+        if letters.isascii():
+            return self._fold(letters)
+        return letters if letters[-1].isascii() or letters[-1].islower() else word
+
+    def _learn(self, words: Iterable[str]) -> None:
+        """Encode new words: those of letters many at a time, others one by one."""
+        letters, others = [], []
+        for word in words:
+            (letters if word.isalpha() else others).append(word)
+        lots = [letters[i : i + self.LOT] for i in range(0, len(letters), self.LOT)]
+        for lot, encoding in zip(lots, self.tokenizer.encode_batch_fast([" ".join(lot) for lot in lots], add_special_tokens=False), strict=True):
+            ids = np.array(encoding.ids, "<u4")
+            ends = (4 * np.flatnonzero(self._ends_word[ids]) + 4).tolist()
+            if len(ends) != len(lot):  # the tokenizer splits one of them further
+                others += lot
+                continue
+            raw = ids.tobytes()
+            self.words.update(zip(lot, [raw[a:b] for a, b in zip([0, *ends], ends, strict=False)], strict=True))
+        for word, encoding in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False), strict=True):
+            self.words[word] = np.array(encoding.ids, "<u4").tobytes()
+
+    def _word_ids(self, words: list[str]) -> list[bytes]:
+        """Ids of each word as little-endian 32-bit integers."""
+        if len(self.words) > self.MAX_WORDS:
+            self.words.clear()
+        found = list(map(self.words.get, words))
+        new = [word for word, ids in zip(words, found, strict=True) if ids is None]
+        letters = list(map(self._letters, new))
+        rests = [word[len(start) :] for word, start in zip(new, letters, strict=True)]
+        self._learn({*letters, *rests}.difference(self.words))
+        known = self.words
+        made = iter([known[start] + known[rest] if rest else known[start] for start, rest in zip(letters, rests, strict=True)])
+        return [next(made) if ids is None else ids for ids in found]
+
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in one array, and how many each text has."""
+        split = pc.split_pattern(pa.array([text.replace("\n", " ") for text in texts], pa.large_string()), " ")
+        words = split.values.dictionary_encode()
+        known = self._word_ids(words.dictionary.to_numpy(zero_copy_only=False).tolist())
+        size = np.fromiter(map(len, known), np.int64, len(known)) // 4
+        number = words.indices.to_numpy()
+        sizes = size[number]
+        ends = np.cumsum(np.concatenate([[0], sizes]))
+        shift = (np.cumsum(size) - size)[number] - ends[:-1]
+        ids = np.frombuffer(b"".join(known), "<u4")[np.arange(ends[-1]) + np.repeat(shift, sizes)]
+        return ids, np.diff(ends[split.offsets.to_numpy()])
 
 
 @lru_cache(maxsize=2)
@@ -175,12 +229,11 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, start = word_encoder(tokenizer_path), 0
-        end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
-            for part, texts in text_slices(batch, 0):
-                encoded = [ids + end for ids in encoder.encode(texts)]
-                lengths = np.array([len(x) // 4 for x in encoded])
-                words, per_doc, per_block = pack(np.frombuffer(b"".join(encoded), "<u4"), lengths)
+            for part, texts in text_slices(batch, 0, ENCODED_CHARS):
+                ids, lengths = encoder.encode(texts)
+                ids, lengths = np.insert(ids, np.cumsum(lengths), end_id), lengths + 1
+                words, per_doc, per_block = pack(ids, lengths)
                 starts = start + np.cumsum(lengths) - lengths
                 start += int(lengths.sum())
                 blocks = -(-lengths // BLOCK_IDS)
@@ -229,10 +282,14 @@ def with_checksums(files: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sums = []
-            for words in batch.column("words"):
-                ids = unpack(np.frombuffer(words.as_py(), "<u8"))
-                sums.append(zlib.crc32(ids.astype("<u4").tobytes()))
+            sums, words = [], batch.column("words")
+            sizes = pc.binary_length(words).to_numpy()
+            cuts = (np.flatnonzero(np.diff(np.cumsum(sizes) // DECODED_BYTES)) + 1).tolist()
+            for first, last in zip([0, *cuts], [*cuts, len(words)], strict=True):
+                part = words.slice(first, last - first)
+                ids = unpack(np.frombuffer(b"".join(part.to_pylist()), "<u8")).astype("<u4")
+                ends = np.cumsum(batch.column("n_tokens").to_numpy()[first:last]).tolist()
+                sums += [zlib.crc32(ids[a:b]) for a, b in zip([0, *ends], ends, strict=False)]
             yield pa.RecordBatch.from_arrays([*[batch.column(f.name) for f in kept], pa.array(sums, pa.int64())], names=schema.names)
 
     return files.mapInArrow(run, schema)

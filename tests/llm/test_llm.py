@@ -21,7 +21,7 @@ from reelflow.llm.mixing import mix, rake, sampling_plan, topic_of
 from reelflow.llm.near_duplicates import ngram_jaccard_join
 from reelflow.llm.segmentation import decode_pieces, sample_segmentations
 from reelflow.llm.token_counts import longest_prefix, prefix_token_counts, tokens_of_prefix
-from reelflow.llm.token_files import pack, read_token_files, unpack, with_checksums, write_token_files
+from reelflow.llm.token_files import WordEncoder, pack, read_token_files, unpack, with_checksums, write_token_files
 from reelflow.llm.top_k import exact_top_k
 from reelflow.llm.toxicity import fit_chain, toxicity
 from reelflow.session import fresh_folder
@@ -80,6 +80,34 @@ def test_token_files_hold_the_library_ids_in_order(spark, docs):
         start += len(ids)
 
 
+def test_long_documents_keep_their_checksums(spark):
+    folder, sizes = fresh_folder(spark, "long-ids"), [700_000 + n for n in range(6)]
+    docs = spark.range(6).selectExpr("id AS doc_id", "repeat('a ', int(700000 + id)) AS text").coalesce(1)
+    write_token_files(docs, folder, WORDS, 2)
+    [letter] = WordEncoder(WORDS).encode(["a"])[0].tolist()
+    found = {r.doc_id: (r.n_tokens, r.ids_crc32) for r in with_checksums(read_token_files(spark, folder)).collect()}
+    assert found == {n: (size + 1, zlib.crc32(np.array([letter] * size + [2], "<u4").tobytes())) for n, size in enumerate(sizes)}
+
+
+def test_new_words_reach_the_tokenizer_many_at_a_time():
+    encoder = WordEncoder(WORDS)
+    tokenizer, seen = encoder.tokenizer, []
+
+    class Recorder:
+        def encode_batch_fast(self, texts, **options):
+            seen.extend(texts)
+            return tokenizer.encode_batch_fast(texts, **options)
+
+    encoder.tokenizer = Recorder()
+    # Made-up words and control strings, and letters that change when they are normalised.
+    odd = ["", " \n", "İ. x\u0958. ab", "h\u0331 H\u0331. ΑΣ. Σ,", "abc<|endoftext|>. <|ENDOFTEXT|>", "don't I'LL 's w... (a) c'", "é\u0301. E\u0301! ª. Ⅳ, x² 3.14"]
+    texts = [*odd, " ".join("".join(RANDOM.choices("abcdeéß", k=9)) + RANDOM.choice(["", ",", ".", "!!"]) for _ in range(5000))]
+    ids, lengths = encoder.encode(texts)
+    assert lengths.sum() == len(ids) and len(seen) < 200
+    for text, part in zip(texts, np.split(ids, np.cumsum(lengths)[:-1]), strict=True):
+        assert part.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_packed_words_escape_wide_ids():
     ids = np.array([RANDOM.choice([0, 1, 50_000, 2**64 - 1, RANDOM.getrandbits(60)]) for _ in range(9000)], np.uint64)
     assert np.array_equal(unpack(pack(ids, np.array([9000]))[0]), ids)
